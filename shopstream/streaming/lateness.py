@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.windows import duration_micros, event_window
+from shopstream.functions.windows import bucket_start, duration_micros
 
 BATCH_ID = "batch_id"
 
@@ -61,7 +61,11 @@ class LateRowSideOutput:
         spark = batch.sparkSession
         late_mark = self._watermark_us(self._max_event_us_before(spark, batch_id - 1))
         in_force = self._watermark_us(self._max_event_us_before(spark, batch_id))
-        window = event_window(self.time_col, self.size)
+        # Window bounds by epoch arithmetic: Spark's window() would also filter out null event times,
+        # and those rows still count as input here.
+        width = duration_micros(self.size)
+        start = bucket_start(self.time_col, width)
+        window = F.struct(start.alias("start"), F.timestamp_micros(F.unix_micros(start) + F.lit(width)).alias("end"))
         tagged = batch.withColumn("_window", F.when(F.col(self.time_col).isNotNull(), window))
         if late_mark is None:
             is_late = F.lit(False)
