@@ -77,6 +77,18 @@ def drain(query: StreamingQuery) -> list:
     return list(query.recentProgress)
 
 
+def run_to_console(result: DataFrame, checkpoint: str, output_mode: str, trigger: dict | None = None, num_rows: int = 20) -> StreamingQuery:
+    """Print every batch's result rows (untruncated) on the driver's console; returns the started query."""
+    writer = (
+        result.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .option("truncate", "false")
+        .option("numRows", int(num_rows))
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_to_folders(
     result: DataFrame,
     out_dir: str,
@@ -120,10 +132,22 @@ def updated_rows(spark: SparkSession, run: StreamRun, keys: list[str]) -> DataFr
     return last_row_per_key(read_batches(spark, run.out_dir, run.schema), keys).drop(BATCH_ID)
 
 
+def written_batch_ids(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batch ids that have a folder under ``out_dir`` (one name per batch, listed on the driver)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    prefix = f"{BATCH_ID}="
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
 def complete_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Rows of the last batch only; the batch id is known on the driver, so only that folder is read."""
+    """Rows of the last batch only; its id is read from the folder names, so only that folder is scanned."""
     rows = read_batches(spark, run.out_dir, run.schema)
-    last = run.last_batch_id
+    ids = written_batch_ids(spark, run.out_dir)
+    last = ids[-1] if ids else None
     if last is None:
         return rows.drop(BATCH_ID).where(F.lit(False))
     return rows.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)

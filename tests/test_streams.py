@@ -160,3 +160,39 @@ def test_running_counts_resume_on_checkpoint(spark, work):
     assert sorted((r.event_type, r.event_count) for r in counts.collect()) == [("a", 3), ("b", 1)]
     batch_ids = sorted(r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect())
     assert batch_ids == [0, 1]
+
+
+def test_live_rate_source_to_console(spark, work):
+    from shopstream.operators.synth import rate_events
+    from shopstream.sources.streams import rate_stream
+    from shopstream.streaming import runner
+
+    query = runner.run_to_console(rate_events(rate_stream(spark, 5)), f"{work}/console", "append", {"processingTime": "1 second"}, 5)
+    try:
+        query.awaitTermination(6)
+        assert query.exception() is None and query.isActive
+        assert any(p["numInputRows"] > 0 for p in query.recentProgress)
+    finally:
+        query.stop()
+
+
+def test_rate_micro_batch_events(spark, work):
+    from shopstream.plans import generate as G
+    from shopstream.sources.streams import rate_micro_batch_stream
+
+    out = G.rate_tick_events(rate_micro_batch_stream(spark, 40, 1_700_000_000_000), work, trigger={"availableNow": True})
+    rows = out.collect()
+    assert rows and all(r.user_id.startswith("u") and 0 <= int(r.user_id[1:]) < 100 for r in rows)
+    assert {r.event_type for r in rows} <= {"view", "purchase"}
+
+
+def test_json_file_stream_reads_each_file_once(spark, work):
+    from shopstream.plans import streams
+    from shopstream.sinks import JSON_TIMESTAMP_FORMAT, write_json_lines
+    from shopstream.sources.streams import json_event_stream
+
+    events = _frame(spark, EDGE_BATCHES).select("user_id", "event_type", "timestamp", "product_id", "category", "price")
+    write_json_lines(events, f"{work}/json", max_records_per_file=2)
+    stream = json_event_stream(spark, f"{work}/json", max_files_per_trigger=1, timestamp_format=JSON_TIMESTAMP_FORMAT)
+    counts = streams.running_counts(stream, work)
+    assert sorted((r.event_type, r.event_count) for r in counts.collect()) == [("a", 5), ("b", 3)]
