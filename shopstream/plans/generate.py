@@ -38,11 +38,13 @@ def event_file_generator(ticks: DataFrame, folder: str, seed: int = 42, max_reco
     return read_json_lines(ticks.sparkSession, folder, GENERATED_EVENT_SCHEMA)
 
 
-def generated_event_type_counts(ticks: DataFrame, work_dir: str, seed: int = 42, files_per_trigger: int = 100, trigger: dict | None = None) -> DataFrame:
+def generated_event_type_counts(
+    ticks: DataFrame, work_dir: str, seed: int = 42, files_per_trigger: int = 100, trigger: dict | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """End to end: generated events to landing files, read as a stream, counted per type in complete mode."""
     folder = f"{work_dir}/landing"
     write_event_files(ticks, folder, seed)
     events = json_event_stream(
         ticks.sparkSession, folder, GENERATED_EVENT_SCHEMA, max_files_per_trigger=files_per_trigger, timestamp_format=JSON_TIMESTAMP_FORMAT
     )
-    return S.running_counts(events, work_dir, "event_type", trigger, "generated_counts")
+    return S.running_counts(events, work_dir, "event_type", trigger, "generated_counts", state_partitions=state_partitions)

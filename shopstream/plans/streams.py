@@ -51,6 +51,7 @@ def windowed_counts(
     delay: str | None = DELAY,
     trigger: dict | None = None,
     name: str = "windowed_counts",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Counts per event-time window and key, kept as stream state under a watermark.
 
@@ -61,7 +62,7 @@ def windowed_counts(
     spark = events.sparkSession
     result = window_counts(events.select("timestamp", by), by, size, slide, watermark=delay)
     checkpoint, out = _paths(work_dir, name)
-    run = runner.run_to_folders(result, out, checkpoint, mode, trigger, name)
+    run = runner.run_to_folders(result, out, checkpoint, mode, trigger, name, state_partitions)
     return _final(spark, run, mode, ["window_start", by])
 
 
@@ -75,21 +76,24 @@ def customer_segments(
     name: str = "customer_segments",
     checkpoint: str | None = None,
     out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Segment per user and window, revised as events arrive (update) or once final (append)."""
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
     default_ck, default_out = _paths(work_dir, name)
-    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, mode, trigger, name)
+    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, mode, trigger, name, state_partitions)
     return _final(spark, run, mode, SEGMENT_KEYS)
 
 
-def segment_revisions(events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None) -> DataFrame:
+def segment_revisions(
+    events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Every row update mode emitted, with its batch id: the history of each user's label per window."""
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
     checkpoint, out = _paths(work_dir, "segment_revisions")
-    run = runner.run_to_folders(result, out, checkpoint, "update", trigger, "segment_revisions")
+    run = runner.run_to_folders(result, out, checkpoint, "update", trigger, "segment_revisions", state_partitions)
     rows = runner.read_batches(spark, run.out_dir, run.schema)
     return rows.select(runner.BATCH_ID, *run.schema.fieldNames())
 
@@ -102,12 +106,13 @@ def running_counts(
     name: str = "running_counts",
     checkpoint: str | None = None,
     out_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """All-time count per key with no watermark, the whole table emitted every batch (complete mode)."""
     spark = events.sparkSession
     result = count_by(events.select(by), by)
     default_ck, default_out = _paths(work_dir, name)
-    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, "complete", trigger, name)
+    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, "complete", trigger, name, state_partitions)
     return runner.complete_rows(spark, run)
 
 
@@ -189,7 +194,15 @@ def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None,
     return spark.read.parquet(out).select(runner.BATCH_ID, "arrival_ts", "row_count").where("row_count > 0")
 
 
-def late_rows(events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, with_counts: bool = True) -> tuple[DataFrame, DataFrame]:
+def late_rows(
+    events: DataFrame,
+    work_dir: str,
+    size: str = WINDOW,
+    delay: str = DELAY,
+    trigger: dict | None = None,
+    with_counts: bool = True,
+    state_partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Late rows kept aside, next to the usual window counts.
 
     Runs the side-output query over raw batches and, when ``with_counts``, the
@@ -200,15 +213,15 @@ def late_rows(events: DataFrame, work_dir: str, size: str = WINDOW, delay: str =
     side = LateRowSideOutput(out, delay, size)
     query = runner.start_stream(events, side, checkpoint, "append", trigger, "late_rows")
     if with_counts:
-        windowed_counts(events, work_dir, "update", size, None, "event_type", delay, trigger, "late_rows_counts")
+        windowed_counts(events, work_dir, "update", size, None, "event_type", delay, trigger, "late_rows_counts", state_partitions)
     runner.drain(query)
     late = spark.read.parquet(side.late_dir)
     stats = spark.read.parquet(side.stats_dir)
     return late, stats
 
 
-def late_event_quarantine(events: DataFrame, work_dir: str, trigger: dict | None = None) -> DataFrame:
-    late, _ = late_rows(events, work_dir, trigger=trigger)
+def late_event_quarantine(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
+    late, _ = late_rows(events, work_dir, trigger=trigger, state_partitions=state_partitions)
     cols = ["batch_id", "window_start", "window_end"] + [c for c in events.columns]
     return late.select(*cols)
 
@@ -219,23 +232,25 @@ def batch_progress(events: DataFrame, work_dir: str, trigger: dict | None = None
     return stats.select("batch_id", "arrival_ts", "input_rows", "watermark", "late_rows")
 
 
-def upsert_segments(events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None) -> DataFrame:
+def upsert_segments(
+    events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Merge each batch's revised labels into a table keyed by (window_start, user_id)."""
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
-    return _upsert(spark, result, work_dir, "segments_upsert", SEGMENT_KEYS, trigger)
+    return _upsert(spark, result, work_dir, "segments_upsert", SEGMENT_KEYS, trigger, state_partitions)
 
 
-def upsert_sliding_counts(events: DataFrame, work_dir: str, trigger: dict | None = None) -> DataFrame:
+def upsert_sliding_counts(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
     """Merge each batch's changed sliding-window counts into a table keyed by (window_start, event_type)."""
     spark = events.sparkSession
     result = window_counts(events.select("timestamp", "event_type"), "event_type", WINDOW, SLIDE, watermark=DELAY)
-    return _upsert(spark, result, work_dir, "sliding_upsert", WINDOW_KEYS, trigger)
+    return _upsert(spark, result, work_dir, "sliding_upsert", WINDOW_KEYS, trigger, state_partitions)
 
 
-def _upsert(spark: SparkSession, result: DataFrame, work_dir: str, name: str, keys: list[str], trigger):
+def _upsert(spark: SparkSession, result: DataFrame, work_dir: str, name: str, keys: list[str], trigger, state_partitions=None):
     checkpoint, out = _paths(work_dir, name)
     table = KeyedTable(out, keys)
-    query = runner.start_stream(result, table.merge_batch, checkpoint, "update", trigger, name)
+    query = runner.start_stream(result, table.merge_batch, checkpoint, "update", trigger, name, state_partitions)
     runner.drain(query)
     return table.read(spark, result.schema)

@@ -52,6 +52,9 @@ class StreamRun:
         return max(ids) if ids else None
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start_stream(
     result: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -59,13 +62,27 @@ def start_stream(
     output_mode: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start ``result`` with a per-batch callback; ``trigger`` defaults to processing what is there now."""
+    """Start ``result`` with a per-batch callback; ``trigger`` defaults to processing what is there now.
+
+    ``state_partitions`` sets how many partitions the query's state (and its
+    shuffle) is split into.  Spark records it in the checkpoint at the first
+    start and keeps it on every restart; by default the session's
+    ``spark.sql.shuffle.partitions`` is used.
+    """
     writer = result.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    spark = result.sparkSession
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def drain(query: StreamingQuery) -> list:
@@ -96,12 +113,13 @@ def run_to_folders(
     output_mode: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamRun:
     """Run ``result`` until the available input is processed, one folder per batch under ``out_dir``."""
     spark = result.sparkSession
     progress = ProgressLog.attach(spark)
     try:
-        query = start_stream(result, BatchFolders(out_dir), checkpoint, output_mode, trigger, query_name)
+        query = start_stream(result, BatchFolders(out_dir), checkpoint, output_mode, trigger, query_name, state_partitions)
         drain(query)
     finally:
         progress.detach()
