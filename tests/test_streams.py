@@ -196,3 +196,21 @@ def test_json_file_stream_reads_each_file_once(spark, work):
     stream = json_event_stream(spark, f"{work}/json", max_files_per_trigger=1, timestamp_format=JSON_TIMESTAMP_FORMAT)
     counts = streams.running_counts(stream, work)
     assert sorted((r.event_type, r.event_count) for r in counts.collect()) == [("a", 5), ("b", 3)]
+
+
+def test_standing_pipelines_start_on_json_landing(spark, work):
+    from shopstream.plans import pipelines as P
+    from shopstream.sinks import write_json_lines
+
+    events = _frame(spark, EDGE_BATCHES).select("user_id", "event_type", "timestamp", "product_id", "category", "price")
+    write_json_lines(events, f"{work}/landing")
+    seen = []
+    once = {"availableNow": True}
+    for i, start in enumerate([P.json_ingest_pipeline, P.running_counts_pipeline]):
+        q = start(spark, f"{work}/landing", f"{work}/ck{i}", callback=lambda df, k: seen.append(df.count()), trigger=once)
+        q.awaitTermination()
+    for i, start in enumerate([P.tumbling_counts_pipeline, P.sliding_counts_pipeline, P.customer_segments_pipeline]):
+        q = start(spark, f"{work}/landing", f"{work}/ck-c{i}", console=True, trigger=once)
+        q.awaitTermination()
+        assert q.exception() is None
+    assert seen[0] == 8 and seen[1] == 2
