@@ -44,7 +44,7 @@ def flatten_window(df: DataFrame, window_col: str = "window") -> DataFrame:
 def bucket_start(time_col: str, width_micros: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_micros`` holding the event time."""
     us = F.unix_micros(F.col(time_col))
-    return F.timestamp_micros(F.floor(us / F.lit(width_micros)).cast("bigint") * F.lit(width_micros))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(width_micros).cast("bigint")))
 
 
 def common_bucket_micros(size: str, slide: str) -> int:
