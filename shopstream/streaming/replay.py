@@ -13,16 +13,28 @@ on any file system that keeps modification times (local, HDFS).
 
 from __future__ import annotations
 
+import math
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ARRIVAL_PART = "_arrival_us"
+FILE_PART = "_file"
 CLOSING_DIR = "closing"
 DATA_SUFFIXES = (".parquet",)
 
 
+@dataclass(frozen=True)
+class ReplayFolder:
+    """A staged replay: read it with ``maxFilesPerTrigger = files_per_batch``."""
+
+    path: str
+    batches: int
+    files_per_batch: int
+
+
 def _fs(spark, path: str):
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,23 +42,53 @@ def _fs(spark, path: str):
 
 
 def _data_files(fs, folder):
+    """Data files under ``folder``, at any depth."""
     files = []
     for status in fs.listStatus(folder):
         name = status.getPath().getName()
-        if status.isFile() and name.endswith(DATA_SUFFIXES) and not name.startswith(("_", ".")):
+        # Spark hides names starting with "_" or ".", except "_name=value" partition folders.
+        if name.startswith(".") or (name.startswith("_") and "=" not in name):
+            continue
+        if status.isDirectory():
+            files.extend(_data_files(fs, status.getPath()))
+        elif name.endswith(DATA_SUFFIXES):
             files.append(status.getPath())
     return files
 
 
-def stage_by_arrival(df: DataFrame, dest: str, order_col: str = "arrival_ts", closing_file: bool = True, first_mtime_ms: int | None = None) -> int:
-    """Write ``df`` under ``dest`` as one file per distinct ``order_col``, in order.
+def files_per_arrival(df: DataFrame, rows_per_file: int | None, order_col: str = "arrival_ts") -> int:
+    """Files each arrival is split into: enough that the largest arrival has at most ``rows_per_file`` a file."""
+    if not rows_per_file:
+        return 1
+    # One row per arrival, folded to one number on the driver.
+    largest = df.groupBy(order_col).count().agg(F.max("count")).first()[0] or 0
+    return max(1, math.ceil(largest / rows_per_file))
+
 
-    Rows are hash-partitioned by arrival, so each arrival's rows land in one
-    task and one file.  Returns the number of data files written.
+def stage_by_arrival(
+    df: DataFrame,
+    dest: str,
+    order_col: str = "arrival_ts",
+    closing_file: bool = True,
+    first_mtime_ms: int | None = None,
+    rows_per_file: int | None = None,
+) -> ReplayFolder:
+    """Write ``df`` under ``dest`` as K files per distinct ``order_col``, arrivals in order.
+
+    Each arrival is split into exactly K files by a hash of the whole row, so
+    the split is the same if a task is re-run; arrivals too small to fill K
+    files are padded with empty ones.  K is 1 unless ``rows_per_file`` asks
+    for more.  A stream reading ``dest`` with ``maxFilesPerTrigger = K`` gets
+    one arrival per batch.
     """
     spark = df.sparkSession
+    k = files_per_arrival(df, rows_per_file, order_col)
     staged = df.withColumn(ARRIVAL_PART, F.unix_micros(F.col(order_col)))
-    staged.repartition(F.col(ARRIVAL_PART)).write.partitionBy(ARRIVAL_PART).parquet(dest)
+    parts = [ARRIVAL_PART]
+    if k > 1:
+        staged = staged.withColumn(FILE_PART, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(k)))
+        parts.append(FILE_PART)
+    staged.repartition(*[F.col(p) for p in parts]).write.partitionBy(*parts).parquet(dest)
     fs, root = _fs(spark, dest)
     arrivals = []
     for status in fs.listStatus(root):
@@ -56,11 +98,23 @@ def stage_by_arrival(df: DataFrame, dest: str, order_col: str = "arrival_ts", cl
     arrivals.sort()
     start = first_mtime_ms if first_mtime_ms is not None else int(time.time() * 1000) - 1000 * (len(arrivals) + 10)
     for rank, (_, folder) in enumerate(arrivals):
-        for path in _data_files(fs, folder):
+        files = _data_files(fs, folder)
+        missing = k - len(files)
+        if missing > 0:
+            _empty_files(df, f"{folder.toString()}/{FILE_PART}=pad", missing)
+            files = _data_files(fs, folder)
+        for path in files:
             fs.setTimes(path, start + 1000 * rank, -1)
     if closing_file:
         add_closing_file(df, dest, start + 1000 * len(arrivals))
-    return len(arrivals)
+    return ReplayFolder(dest, len(arrivals), k)
+
+
+def _empty_files(df: DataFrame, folder: str, count: int) -> None:
+    """Write ``count`` Parquet files holding the schema and no rows."""
+    spark = df.sparkSession
+    for i in range(count):
+        spark.createDataFrame([], df.schema).coalesce(1).write.parquet(f"{folder}{i}")
 
 
 def add_closing_file(df: DataFrame, dest: str, mtime_ms: int | None = None) -> None:

@@ -214,3 +214,19 @@ def test_standing_pipelines_start_on_json_landing(spark, work):
         q.awaitTermination()
         assert q.exception() is None
     assert seen[0] == 8 and seen[1] == 2
+
+
+def test_replay_splits_large_arrivals_and_keeps_batches(spark, sf_small, work):
+    from pyspark.sql import functions as F
+
+    from shopstream.streaming import runner
+
+    events = spark.read.parquet(f"{sf_small}/shop_events.parquet")
+    replay = stage_by_arrival(events, f"{work}/landing", rows_per_file=60)
+    assert replay.files_per_batch > 1
+    per_arrival = events.groupBy("arrival_ts").count()
+    run = runner.run_to_folders(typed_event_stream(spark, replay.path, replay.files_per_batch).groupBy("arrival_ts").count(), f"{work}/out", f"{work}/ck", "update")
+    rows = runner.read_batches(spark, f"{work}/out", run.schema)
+    assert rows.groupBy("batch_id").agg(F.countDistinct("arrival_ts").alias("n")).where("n != 1").count() == 0
+    assert sorted(map(tuple, rows.drop("batch_id").collect())) == sorted(map(tuple, per_arrival.collect()))
+    assert rows.select("batch_id").distinct().count() == replay.batches
