@@ -22,12 +22,23 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "shopstream", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings applied."""
+# Stream state kept in RocksDB on local disk, with changelog checkpoints: state larger than the
+# heap, and a commit that writes only what changed.
+ROCKSDB_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(
+    app_name: str = "shopstream", master: str | None = None, conf: dict | None = None, rocksdb_state: bool = False
+) -> SparkSession:
+    """Create or get a session with the recommended settings applied (and RocksDB state if asked)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    extra = ROCKSDB_STATE_CONF if rocksdb_state else {}
+    for key, value in {**RECOMMENDED_CONF, **extra, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

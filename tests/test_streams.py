@@ -230,3 +230,17 @@ def test_replay_splits_large_arrivals_and_keeps_batches(spark, sf_small, work):
     assert rows.groupBy("batch_id").agg(F.countDistinct("arrival_ts").alias("n")).where("n != 1").count() == 0
     assert sorted(map(tuple, rows.drop("batch_id").collect())) == sorted(map(tuple, per_arrival.collect()))
     assert rows.select("batch_id").distinct().count() == replay.batches
+
+
+def test_rocksdb_state_gives_same_result(spark, work):
+    from shopstream.session import ROCKSDB_STATE_CONF
+
+    before = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE_CONF}
+    for k, v in ROCKSDB_STATE_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        out = S.windowed_counts(_landing(spark, EDGE_BATCHES, work), work, "append")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert _counts(out) == [("10:00", "a", 3), ("10:05", "a", 1), ("10:05", "b", 2)]
