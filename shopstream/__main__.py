@@ -63,9 +63,11 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="output folder for generate-events")
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--show", type=int, default=20, help="rows to print per batch")
+    parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: as configured)")
+    parser.add_argument("--state-partitions", type=int, default=None, help="state partitions, fixed at a checkpoint's first start")
     args = parser.parse_args(argv)
 
-    spark = build_session("shopstream-" + args.job)
+    spark = build_session("shopstream-" + args.job, args.master, {"spark.ui.enabled": "false"})
     if args.job == "generate-events":
         from shopstream.plans.generate import write_event_files
 
@@ -84,13 +86,13 @@ def main(argv=None) -> None:
     elif args.job == "purchases":
         result = S.purchases(events, work, trigger)
     elif args.job == "running-counts":
-        result = S.running_counts(events, work, trigger=trigger)
+        result = S.running_counts(events, work, trigger=trigger, state_partitions=args.state_partitions)
     elif args.job == "tumbling-counts":
-        result = S.windowed_counts(events, work, args.mode, trigger=trigger)
+        result = S.windowed_counts(events, work, args.mode, trigger=trigger, state_partitions=args.state_partitions)
     elif args.job == "sliding-counts":
-        result = S.windowed_counts(events, work, args.mode, slide=S.SLIDE, trigger=trigger)
+        result = S.windowed_counts(events, work, args.mode, slide=S.SLIDE, trigger=trigger, state_partitions=args.state_partitions)
     elif args.job == "customer-segments":
-        result = S.customer_segments(events, work, args.mode, trigger=trigger)
+        result = S.customer_segments(events, work, args.mode, trigger=trigger, state_partitions=args.state_partitions)
     elif args.job == "batch-report":
         result = S.batch_report(events, work, trigger, args.show)
     elif args.job == "late-rows":
