@@ -179,9 +179,7 @@ class BatchReport:
             print(f"Batch ID: {batch_id}")
             batch.show(self.show_rows, truncate=False)
         summary = batch.agg(F.min("arrival_ts").alias("arrival_ts"), F.count(F.lit(1)).alias("row_count")).where("row_count > 0")
-        summary.select(F.lit(batch_id).cast("bigint").alias(runner.BATCH_ID), "arrival_ts", "row_count").write.mode(
-            "overwrite"
-        ).parquet(f"{self.out_dir}/{runner.BATCH_ID}={batch_id}")
+        summary.write.mode("overwrite").parquet(f"{self.out_dir}/{runner.BATCH_ID}={batch_id}")
 
 
 def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None, show_rows: int = 20) -> DataFrame:
@@ -191,7 +189,8 @@ def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None,
     report = BatchReport(out, show_rows)
     query = runner.start_stream(events, report, checkpoint, "append", trigger, "batch_report")
     runner.drain(query)
-    return spark.read.parquet(out).select(runner.BATCH_ID, "arrival_ts", "row_count").where("row_count > 0")
+    rows = spark.read.schema("arrival_ts timestamp, row_count bigint, batch_id bigint").parquet(out)
+    return rows.select(runner.BATCH_ID, "arrival_ts", "row_count").where("row_count > 0")
 
 
 def late_rows(
@@ -215,9 +214,7 @@ def late_rows(
     if with_counts:
         windowed_counts(events, work_dir, "update", size, None, "event_type", delay, trigger, "late_rows_counts", state_partitions)
     runner.drain(query)
-    late = spark.read.parquet(side.late_dir)
-    stats = spark.read.parquet(side.stats_dir)
-    return late, stats
+    return side.read_late(spark, events.schema), side.read_stats(spark)
 
 
 def late_event_quarantine(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:

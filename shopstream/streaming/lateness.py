@@ -39,13 +39,34 @@ class LateRowSideOutput:
     def stats_dir(self) -> str:
         return f"{self.out_dir}/stats"
 
+    STATS_SCHEMA = "arrival_ts timestamp, input_rows bigint, watermark timestamp, late_rows bigint, max_event_us bigint, batch_id bigint"
+
+    def read_stats(self, spark):
+        """One row per batch: ``batch_id, arrival_ts, input_rows, watermark, late_rows``."""
+        return spark.read.schema(self.STATS_SCHEMA).parquet(self.stats_dir).select(
+            BATCH_ID, "arrival_ts", "input_rows", "watermark", "late_rows"
+        )
+
+    def read_late(self, spark, batch_schema):
+        """Late rows: ``batch_id, window_start, window_end`` and the batch's own columns."""
+        from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+        fields = [StructField("window_start", TimestampType()), StructField("window_end", TimestampType())]
+        full = StructType(fields + list(batch_schema.fields) + [StructField(BATCH_ID, LongType())])
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(self.late_dir)
+        if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+            return spark.createDataFrame([], full).select(BATCH_ID, *[f.name for f in full.fields if f.name != BATCH_ID])
+        rows = spark.read.schema(full).parquet(self.late_dir)
+        return rows.select(BATCH_ID, *[f.name for f in full.fields if f.name != BATCH_ID])
+
     def _load_maxima(self, spark) -> dict:
         """Greatest event time per batch so far, read once from the stats table (after a restart)."""
         if self._maxima is None:
             self._maxima = {}
             jpath = spark._jvm.org.apache.hadoop.fs.Path(self.stats_dir)
             if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-                for row in spark.read.parquet(self.stats_dir).select(BATCH_ID, "max_event_us").collect():
+                # One row per batch so far.
+                for row in spark.read.schema(self.STATS_SCHEMA).parquet(self.stats_dir).select(BATCH_ID, "max_event_us").collect():
                     self._maxima[row[0]] = row[1]
         return self._maxima
 
@@ -74,7 +95,6 @@ class LateRowSideOutput:
         tagged = tagged.withColumn("_late", is_late).persist()
         try:
             late = tagged.where("_late").select(
-                F.lit(batch_id).cast("bigint").alias(BATCH_ID),
                 F.col("_window.start").alias("window_start"),
                 F.col("_window.end").alias("window_end"),
                 *[c for c in batch.columns],

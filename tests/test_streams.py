@@ -244,3 +244,14 @@ def test_rocksdb_state_gives_same_result(spark, work):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert _counts(out) == [("10:00", "a", 3), ("10:05", "a", 1), ("10:05", "b", 2)]
+
+
+def test_side_tables_have_declared_types(spark, work):
+    events = _landing(spark, EDGE_BATCHES, work)
+    late = S.late_event_quarantine(events, work)
+    assert dict(late.dtypes)["batch_id"] == "bigint" and dict(late.dtypes)["window_end"] == "timestamp"
+    progress = S.batch_progress(_landing(spark, EDGE_BATCHES, work + "-p"), work + "-p")
+    assert progress.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("input_rows", "bigint"), ("watermark", "timestamp"), ("late_rows", "bigint")]
+    report = S.batch_report(_landing(spark, EDGE_BATCHES, work + "-r"), work + "-r", show_rows=0)
+    assert report.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("row_count", "bigint")]
+    assert sorted((r.batch_id, r.row_count) for r in report.collect()) == [(0, 3), (1, 1), (2, 1), (3, 2), (4, 1)]
