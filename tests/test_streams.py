@@ -255,3 +255,31 @@ def test_side_tables_have_declared_types(spark, work):
     report = S.batch_report(_landing(spark, EDGE_BATCHES, work + "-r"), work + "-r", show_rows=0)
     assert report.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("row_count", "bigint")]
     assert sorted((r.batch_id, r.row_count) for r in report.collect()) == [(0, 3), (1, 1), (2, 1), (3, 2), (4, 1)]
+
+
+def test_file_sinks_exactly_once_across_restart(spark, work):
+    import collections
+
+    from shopstream.sources.streams import raw_line_stream
+
+    frame = _frame(spark, EDGE_BATCHES)
+    early, late = frame.where("file_name < 'made_up_3.json'"), frame.where("file_name >= 'made_up_3.json'")
+    stage_by_arrival(early, f"{work}/landing/a", closing_file=False, first_mtime_ms=1_000_000_000_000)
+    folder, ck = f"{work}/json", f"{work}/ck-json"
+    S.json_file_sink(typed_event_stream(spark, f"{work}/landing", 1), folder, ck)
+    stage_by_arrival(late, f"{work}/landing/b", closing_file=False, first_mtime_ms=1_000_000_100_000)
+    back = S.json_file_sink(typed_event_stream(spark, f"{work}/landing", 1), folder, ck)
+    six = ["user_id", "event_type", "timestamp", "product_id", "category", "price"]
+    assert collections.Counter(map(tuple, back.collect())) == collections.Counter(map(tuple, frame.select(*six).collect()))
+
+    # Made-up raw lines, landed in two parts; the typed table holds each line once after the restart.
+    lines = spark.createDataFrame(
+        [(f"made_up_{i}.json", 1, '{"user_id": "u%d", "event_type": "view"}' % i, dt.datetime(2024, 1, 1, 12, i)) for i in range(4)],
+        "file_name string, line_no int, line string, arrival_ts timestamp",
+    )
+    stage_by_arrival(lines.where("line_no = 1 and file_name < 'made_up_2.json'"), f"{work}/lines/a", closing_file=False, first_mtime_ms=1_000_000_000_000)
+    table, ck2 = f"{work}/table", f"{work}/ck-table"
+    S.ingest_to_table(raw_line_stream(spark, f"{work}/lines", 1), table, ck2)
+    stage_by_arrival(lines.where("file_name >= 'made_up_2.json'"), f"{work}/lines/b", closing_file=False, first_mtime_ms=1_000_000_100_000)
+    rows = S.ingest_to_table(raw_line_stream(spark, f"{work}/lines", 1), table, ck2).collect()
+    assert sorted(r.user_id for r in rows) == ["u0", "u1", "u2", "u3"]
