@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -141,9 +141,16 @@ def appended_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def last_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch id for each key (null keys compare equal)."""
-    order = Window.partitionBy(*keys).orderBy(F.col(BATCH_ID).desc())
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    """The row of the highest batch id for each key (null keys compare equal).
+
+    An aggregate (``max_by``) rather than a window: each task first keeps its
+    own latest row per key, so the shuffle carries one row per key and task
+    instead of every revision.  A key is emitted at most once per batch, so
+    the batch id picks exactly one row.
+    """
+    others = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(BATCH_ID)).alias("_last"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c) for c in rows.columns])
 
 
 def updated_rows(spark: SparkSession, run: StreamRun, keys: list[str]) -> DataFrame:
