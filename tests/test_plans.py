@@ -53,3 +53,16 @@ def test_no_python_in_any_batch_plan(spark, sf_small):
     for job in (batch.purchase_filter, batch.event_type_counts, batch.sliding_window_counts, batch.customer_daily_segments, batch.segment_counts_per_window):
         plan = _plan(job(spark, sf_small))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_last_row_per_key_combines_before_shuffle(spark):
+    from shopstream.streaming.runner import last_row_per_key
+
+    rows = spark.createDataFrame(
+        [("10:00", "u1", "Lurker", 0), ("10:00", "u1", "Buyer", 2), ("10:00", None, "Unknown", 1)],
+        "window_start string, user_id string, segment string, batch_id bigint",
+    )
+    latest = last_row_per_key(rows, ["window_start", "user_id"])
+    plan = _plan(latest)
+    assert plan.index("partial_max_by") > plan.index("Exchange hashpartitioning")  # the partial step sits below the shuffle
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted([("10:00", "u1", "Buyer", 2), ("10:00", None, "Unknown", 1)], key=str)
