@@ -65,9 +65,10 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print per batch")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8] (default: as configured)")
     parser.add_argument("--state-partitions", type=int, default=None, help="state partitions, fixed at a checkpoint's first start")
+    parser.add_argument("--rocksdb-state", action="store_true", help="keep stream state in RocksDB with changelog checkpoints")
     args = parser.parse_args(argv)
 
-    spark = build_session("shopstream-" + args.job, args.master, {"spark.ui.enabled": "false"})
+    spark = build_session("shopstream-" + args.job, args.master, {"spark.ui.enabled": "false"}, args.rocksdb_state)
     if args.job == "generate-events":
         from shopstream.plans.generate import write_event_files
 
