@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.licenses import scan_licenses
 from shopstream.llm.mixing import fair_mix
+from shopstream.llm.personal_data import BASE_KINDS, private_spans, span_text
 from shopstream.llm.quality_rules import outlier_verdicts, word_statistics
 from shopstream.llm.sharding import assign_shards
 
@@ -40,3 +41,11 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and secrets in every document: counts and digest of the fixed kinds, and all spans."""
+    found = private_spans(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["features"].isNull())
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
+    return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
