@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.embedding_pairs import near_vectors
 from shopstream.llm.licenses import scan_licenses
 from shopstream.llm.mixing import fair_mix
+from shopstream.llm.ngram_join import near_duplicates
 from shopstream.llm.personal_data import BASE_KINDS, private_spans, span_text
 from shopstream.llm.quality_rules import outlier_verdicts, word_statistics
 from shopstream.llm.sharding import assign_shards
@@ -49,3 +51,15 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["features"].isNull())
     counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
     return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more to others: links and class of each; the first of a class is kept."""
+    found = near_vectors(_table(spark, data_dir, "embeddings"))
+    ids = found.select(F.col("key").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"))
+    return ids.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share 0.8 or more of their five-word shingles: class and links of each."""
+    return near_duplicates(_table(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
