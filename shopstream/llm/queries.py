@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.llm.cotraining import score_quality, train_quality
 from shopstream.llm.embedding_pairs import near_vectors
 from shopstream.llm.licenses import scan_licenses
 from shopstream.llm.mixing import fair_mix
@@ -12,6 +13,8 @@ from shopstream.llm.ngram_join import near_duplicates
 from shopstream.llm.personal_data import BASE_KINDS, private_spans, span_text
 from shopstream.llm.quality_rules import outlier_verdicts, word_statistics
 from shopstream.llm.sharding import assign_shards
+from shopstream.llm.warc_zip import read_records, write_archives
+from shopstream.session import new_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,19 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 0.8 or more of their five-word shingles: class and links of each."""
     return near_duplicates(_table(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written as a record into ZIP-packed web archives, and read back from them."""
+    archives = write_archives(_table(spark, data_dir, "pages"), new_work_dir(spark, "page-archives"))
+    page = lambda name: F.regexp_extract(name, "[0-9-]+$", 0).cast("long")
+    return read_records(archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, learnt from the labelled ones; half or more is kept."""
+    documents = _table(spark, data_dir, "documents")
+    scored = score_quality(documents, train_quality(documents, _table(spark, data_dir, "labels")))
+    return scored.select(F.col("key").alias("doc_id"), "score", (F.col("score") >= 0.5).alias("kept"))
