@@ -118,3 +118,13 @@ def fair_mix(
     cut = _cut(ranked.filter("size > 0"), budget, max_repeats)
     copies = F.when(F.col("size") > 0, F.size(F.filter(_finish_times(max_repeats), lambda t: t <= cut))).otherwise(0)
     return ranked.select("key", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
+
+
+def mixed(documents: DataFrame, key_col: str = "doc_id", **options) -> DataFrame:
+    """The documents that ``fair_mix`` takes, each as often as it takes it; its options apply.
+
+    A key names one document: rows that repeat it are taken equally often.
+    """
+    mix = fair_mix(documents, key_col, **options).groupBy(F.col("key").alias("_mix_key")).agg(F.max("copies").alias("_copies"))
+    taken = documents.join(mix.filter("_copies > 0"), F.col(key_col).eqNullSafe(F.col("_mix_key")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_mix_key", "_copies", "_copy")

@@ -230,3 +230,15 @@ def near_duplicates(documents: DataFrame, key_col: str = "doc_id", text_col: str
     return rows.select("key", "node").join(nodes, "node", "left").select(
         "key", F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
+
+
+def one_of_each(documents: DataFrame, key_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``documents`` with only the smallest key of every class of near-duplicates.
+
+    A key names one document, so of rows that repeat it one stays; rows without
+    a key cannot be told apart and all stay.
+    """
+    classes = near_duplicates(documents, key_col, text_col, threshold)
+    extra = classes.filter(F.col("key") != F.col("class_id")).select(F.col("key").cast("string").alias("_key")).distinct()
+    own = F.coalesce(F.col(key_col).cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
+    return documents.withColumn("_key", own).join(extra, "_key", "left_anti").dropDuplicates(["_key"]).drop("_key")

@@ -232,8 +232,8 @@ def redact_private(documents: DataFrame, text_col: str = "text", length_col: str
 
     All other columns stay as they are, and so does a null text.
     """
-    scanned = scan_spans(documents.withColumn(text_col, F.col(text_col)), text_col, text_col).select("spans")
-    accepted = frozenset(_accepted(span_classifier(scanned)))
+    texts = documents.select(F.lit(0).alias("key"), F.col(text_col).alias("text"))
+    accepted = frozenset(_accepted(span_classifier(scan_spans(texts, "key", "text"))))
 
     def clean(text: str | None) -> str | None:
         if text is None:

@@ -84,7 +84,7 @@ def word_statistics(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ``n_repeat_words`` (words in five-word windows found more than once),
     ``n_lines`` (with a word) and ``n_capitals``.
     """
-    chosen = documents.select(id_col, *keep, F.col(text_col).alias("_text"))
+    chosen = documents.select(id_col, *(c for c in keep if c != id_col), F.col(text_col).alias("_text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,18 +133,26 @@ def _inverted(moments: DataFrame) -> DataFrame:
     return moments.mapInPandas(invert, "peers string, centre array<double>, inverse array<double>")
 
 
-def outlier_verdicts(statistics: DataFrame, group_cols: tuple[str, ...] = ("lang", "source"), max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """``statistics`` with ``base_failed``, ``distance`` (squared; null if not judged) and ``kept``.
-
-    Groups are the values of ``group_cols``, null being a value like any other.
-    Groups of under MIN_GROUP_ROWS documents are judged together; where even
-    those are fewer, nothing is rejected as an outlier.  Documents that fail a
-    fixed limit take no part in the estimates.
-    """
+def _prepared(statistics: DataFrame, group_cols: tuple[str, ...]) -> DataFrame:
+    """The counts with ``base_failed``, the group as one string, and the features."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     key = F.to_json(F.struct(*(F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(group_cols))))
-    rows = stored(statistics.withColumn("base_failed", failed).withColumn("own_group", key).withColumns(_features()), "word-statistics")
+    return statistics.withColumn("base_failed", failed).withColumn("own_group", key).withColumns(_features())
 
+
+def _judged(rows: DataFrame, limits: DataFrame, max_distance: float) -> DataFrame:
+    """``rows`` with ``distance`` and ``kept``, without what only the judgement needs."""
+    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
+    return (
+        rows.join(limits, "own_group", "left")
+        .withColumn("distance", distance)
+        .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= max_distance))
+        .drop("own_group", "centre", "inverse", "scale", *FEATURES)
+    )
+
+
+def _group_limits(rows: DataFrame) -> DataFrame:
+    """Centre, inverse covariance and scale for every group of prepared rows; null where there are too few to judge by."""
     judged = rows.filter(~F.col("base_failed"))
     sizes = judged.groupBy("own_group").agg(F.count("*").alias("n"))
     peers = stored(sizes.select("own_group", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("own_group")).otherwise("").alias("peers")), "peer-groups")
@@ -172,11 +180,35 @@ def outlier_verdicts(statistics: DataFrame, group_cols: tuple[str, ...] = ("lang
 
     medians = judged.join(estimate, "peers").groupBy("peers").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("median"))
     scales = estimate.join(medians, "peers").select("peers", "centre", "inverse", F.greatest(F.lit(1.0), F.col("median") / CHI2_MEDIAN).alias("scale"))
-    limits = stored(peers.join(scales, "peers", "left").drop("peers"), "group-estimates")
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
-    return (
-        rows.join(limits, "own_group", "left")
-        .withColumn("distance", distance)
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= max_distance))
-        .drop("own_group", "centre", "inverse", "scale", *names)
-    )
+    return stored(peers.join(scales, "peers", "left").drop("peers"), "group-estimates")
+
+
+def outlier_verdicts(statistics: DataFrame, group_cols: tuple[str, ...] = ("lang", "source"), max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """``statistics`` with ``base_failed``, ``distance`` (squared; null if not judged) and ``kept``.
+
+    Groups are the values of ``group_cols``, null being a value like any other.
+    Groups of under MIN_GROUP_ROWS documents are judged together; where even
+    those are fewer, nothing is rejected as an outlier.  Documents that fail a
+    fixed limit take no part in the estimates.
+    """
+    rows = stored(_prepared(statistics, group_cols), "word-statistics")
+    return _judged(rows, _group_limits(rows), max_distance)
+
+
+def without_outliers(documents: DataFrame, text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"), max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """``documents`` less those that fail a fixed limit or lie far outside their group, by the rules of ``outlier_verdicts``.
+
+    Texts are read twice instead of being shuffled to meet their verdicts.
+    """
+    groups = documents.select(F.col(text_col), *(F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols)))
+    names = tuple(f"g{i}" for i in range(len(group_cols)))
+    limits = _group_limits(stored(_prepared(word_statistics(groups, "g0", text_col, names), names), "word-statistics"))
+
+    @F.arrow_udf(", ".join(f"{c} long" for c in _COUNTS))
+    def counts(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in _statistics(texts).values()], _COUNTS)
+
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document")
+    rows = documents.select(whole, *(F.col(c).alias(n) for c, n in zip(group_cols, names)), counts(F.col(text_col)).alias("counts"))
+    rows = _prepared(rows.select("document", *names, "counts.*"), names)
+    return _judged(rows, limits, max_distance).filter("kept").select("document.*")

@@ -11,6 +11,7 @@ from shopstream.llm.licenses import scan_licenses
 from shopstream.llm.mixing import fair_mix
 from shopstream.llm.ngram_join import near_duplicates
 from shopstream.llm.personal_data import BASE_KINDS, private_spans, span_text
+from shopstream.llm.piece_sampling import default_model, encode_samples, load_vocabulary
 from shopstream.llm.quality_rules import outlier_verdicts, word_statistics
 from shopstream.llm.sharding import assign_shards
 from shopstream.llm.warc_zip import read_records, write_archives
@@ -82,3 +83,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     scored = score_quality(documents, train_quality(documents, _table(spark, data_dir, "labels")))
     return scored.select(F.col("key").alias("doc_id"), "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled SentencePiece encodings of every document, decoded again to compare."""
+    encoded = encode_samples(_table(spark, data_dir, "documents"), load_vocabulary(default_model()))
+    return encoded.withColumnRenamed("key", "doc_id")
