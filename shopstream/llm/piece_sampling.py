@@ -32,9 +32,11 @@ from pyspark.sql import functions as F
 from shopstream.llm.words import TextSlice, mix64, text_slices
 
 SAMPLES = 2
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Flattens the weights that are made from merge ranks, which say nothing on how the first merges compare.
 RANK_OFFSET = 100.0
+#: Smoothing: segmentations are drawn by their probability to this power.  At 1 nearly every sample is the likeliest one.
+SMOOTHING = 0.5
 
 
 class Vocabulary(NamedTuple):
@@ -50,7 +52,7 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def load_vocabulary(model_file: str) -> Vocabulary:
+def load_vocabulary(model_file: str, smoothing: float = SMOOTHING) -> Vocabulary:
     """The vocabulary of a SentencePiece model with byte fallback.
 
     Control pieces never stand for text and are left without bytes.  Merge ranks
@@ -72,7 +74,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for b, i in enumerate(byte_ids):
         pieces[i], scores[i] = bytes([b]), least
     total = math.log(sum(math.exp(s) for s, p in zip(scores, pieces) if p))
-    return Vocabulary(pieces, [s - total for s in scores], byte_ids)
+    return Vocabulary(pieces, [smoothing * (s - total) for s in scores], byte_ids)
 
 
 class _Trie:
@@ -174,9 +176,9 @@ class _Lattice:
 
         left = end[source] - source
         order = np.argsort(left * (len(text) + 1) + source, kind="stable")
-        self.source, self.size, self.piece, left = source[order], size[order], piece[order], left[order]
+        self.source, self.size, self.piece, left = source[order], size[order].astype(np.int32), piece[order], left[order]
         target = self.source + self.size
-        self.target = np.where(target == end[self.source], -1, target)
+        self.target = np.where(target == end[self.source], -1, target).astype(np.int32)
         log = trie.weights[self.piece]
         opens = np.flatnonzero(np.diff(self.source, prepend=-1))
         closes = np.append(opens[1:], len(log))
@@ -229,14 +231,15 @@ class _Lattice:
 _PLACE, _ROUND, _NOISE = np.uint64(0x9E3779B97F4A7C15), 0xD1B54A32D192ED03, np.uint64(0x8CB92BA72F3D8DD7)
 
 
-def _uniform(x: np.ndarray) -> np.ndarray:
+def _uniform(x: np.ndarray, bits: int = 52) -> np.ndarray:
     """Random numbers strictly between 0 and 1 that depend on x alone."""
-    return ((mix64(x) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
+    return ((mix64(x) >> np.uint64(64 - bits)).astype(np.float64) + 0.5) * 2.0**-bits
 
 
-#: Noise never exceeds this, as _uniform has 52 bits: states that lie HORIZON below the best can then be left out.
-MOST_NOISE = 37.0
-HORIZON = 80.0
+#: Noise never exceeds this, as it is drawn from 32 bits.  States whose beginning has a log probability of
+#: under -HORIZON can then hardly ever be among the best; the search looks at them only where one might.
+MOST_NOISE = 23.0
+HORIZON = 48.0
 
 
 class Sample(NamedTuple):
@@ -251,15 +254,19 @@ class Sample(NamedTuple):
 def sample_slice(s: TextSlice, seeds: np.ndarray, trie: _Trie, samples: int) -> tuple[list[Sample], np.ndarray]:
     """Up to ``samples`` distinct segmentations of every text, best noisy value first, and the value of the next one."""
     lattice = _Lattice(trie, s)
-    found, next_value = _search(s, seeds, lattice, samples, HORIZON)
-    if (next_value <= MOST_NOISE - HORIZON).any():  # a later state might have come before these
-        found, next_value = _search(s, seeds, lattice, samples, math.inf)
+    found, next_value, left_out = _search(s, seeds, lattice, samples, HORIZON)
+    if ((left_out > -np.inf) & (next_value <= MOST_NOISE + left_out)).any():  # a state further on might have come before these
+        found, next_value, _ = _search(s, seeds, lattice, samples, math.inf)
     return found, next_value
 
 
-def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, horizon: float) -> tuple[list[Sample], np.ndarray]:
-    """The search of ``sample_slice``; it leaves out states whose beginning has a log probability under -horizon."""
+def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, horizon: float) -> tuple[list[Sample], np.ndarray, np.ndarray]:
+    """The search of ``sample_slice`` among states whose beginning has a log probability of -horizon or more.
+
+    Returns also that limit for every text in which it left any out.
+    """
     n = len(s)
+    left_out = np.full(n, -np.inf)
     agenda = np.full((n, samples * samples), -np.inf)
     origin = np.zeros((n, samples * samples, 2), np.int64)  # the sample a state departs from, and at which of its pieces
     paths: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
@@ -283,7 +290,7 @@ def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, ho
             heads, place, position = [], np.full(len(going), -1), np.zeros(len(going), np.int64)
             for k, i in enumerate(going):
                 parent, t = origin[i, best[i]]
-                old, offsets, starts, _ = paths[parent]
+                old, offsets, starts, bounds = paths[parent]
                 edge = int(old[offsets[i] + t])
                 before = departed[parent].get(int(i))
                 without = before[1] if before is not None and before[0] == t else {edge}
@@ -297,7 +304,7 @@ def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, ho
                 heads.append(np.append(old[offsets[i] : offsets[i] + t], new))
                 from_piece[i] = t
                 place[k] = lattice.target[new]
-                position[k] = starts[offsets[i] + t] + lattice.size[new]
+                position[k] = starts[bounds[i] + t] + lattice.size[new]
             # The rest of the word, then all later words.
             next_word = np.searchsorted(lattice.word_start, s.offsets[going] + position)
             later = lattice.first_word[going + 1] - next_word
@@ -314,30 +321,32 @@ def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, ho
             lengths = np.zeros(n, np.int64)
             lengths[going] = [len(h) for h in heads] + np.diff(cuts) if len(going) else 0
 
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        text = np.repeat(np.arange(n), lengths)
-        sizes, logs = lattice.size[edges], lattice.log[edges]
-        starts = np.cumsum(sizes) - sizes
-        summed = np.cumsum(logs) - logs
-        filled = np.flatnonzero(lengths)
-        base = np.zeros((2, n))
-        base[:, filled] = starts[offsets[filled]], summed[offsets[filled]]
-        starts, before = starts - base[0, text].astype(np.int64), summed - base[1, text]
-        paths.append((edges, offsets, starts, before))
-        departed.append(kept)
-        log_probability = np.bincount(text, logs, n)
+        offsets, filled = np.concatenate([[0], np.cumsum(lengths)]), np.flatnonzero(lengths)
+        logs = lattice.log[edges]
+        log_probability = np.zeros(n)
+        if len(filled):
+            log_probability[filled] = np.add.reduceat(logs, offsets[filled])
         results.append(Sample(lattice.piece[edges], offsets, log_probability, value))
 
-        near = np.flatnonzero(before >= -horizon)
-        text, index = text[near], near - offsets[text[near]]
+        summed = np.append(0.0, np.cumsum(logs))
+        reach = np.searchsorted(-summed, horizon - summed[offsets[:-1]], side="right") - offsets[:-1]
+        short = np.minimum(lengths, reach)
+        front = ranges(offsets[:-1], short)
+        bounds, text, logs = np.concatenate([[0], np.cumsum(short)]), np.repeat(np.arange(n), short), logs[front]
+        starts, before = np.cumsum(lattice.size[edges[front]]), np.cumsum(logs)
+        starts, before = np.append(0, starts), np.append(0.0, before)
+        left_out[lengths > short] = -horizon
+        starts, before = starts[:-1] - starts[bounds[text]], before[:-1] - before[bounds[text]]
+        paths.append((edges, offsets, starts, bounds))
+        departed.append(kept)
+
         with np.errstate(divide="ignore"):
-            mass = before[near] + np.log(-np.expm1(logs[near]))
+            index = np.arange(len(text)) - bounds[text]
+            mass = before + np.log(-np.expm1(logs))
             mass[index < from_piece[text]] = -np.inf
             for i, (t, _, rest) in kept.items():
-                own = np.searchsorted(near, offsets[i] + t)
-                if own < len(near) and near[own] == offsets[i] + t:
-                    mass[own] = before[offsets[i] + t] + (math.log(rest) if rest > 1e-12 else -math.inf)
-            noise = -np.log(_uniform((seed[text] ^ _NOISE) + starts[near].astype(np.uint64) * _PLACE))
+                mass[bounds[i] + t] = before[bounds[i] + t] + (math.log(rest) if rest > 1e-12 else -math.inf)
+            noise = -np.log(_uniform((seed[text] ^ _NOISE) + starts.astype(np.uint64) * _PLACE, 32))
             bound = np.maximum(mass, -1e300) - np.log(np.exp(np.minimum(mass - value[text], 700.0)) + noise)
             bound[mass == -np.inf] = -np.inf
         opens = np.flatnonzero(np.diff(text, prepend=-1))
@@ -350,7 +359,7 @@ def _search(s: TextSlice, seeds: np.ndarray, lattice: _Lattice, samples: int, ho
             agenda[text[where], column] = bound[where]
             origin[text[where], column] = np.column_stack([np.full(len(where), turn), index[where]])
             bound[where] = -np.inf
-    return results, agenda.max(axis=1)
+    return results, agenda.max(axis=1), left_out
 
 
 def decode_pieces(pieces: np.ndarray, trie: _Trie) -> tuple[np.ndarray, np.ndarray]:
