@@ -77,9 +77,9 @@ def main(argv=None) -> None:
 
     from shopstream.plans import generate as G
     from shopstream.plans import streams as S
-    from shopstream.session import new_work_dir
+    from shopstream.session import shared_root
 
-    work = args.work or new_work_dir(spark, args.job)
+    work = args.work or f"{shared_root(spark)}/shopstream/{args.job}"  # the same at every start, so a job resumes
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"} if args.until_stopped else None
     events = _source(spark, args)
     if args.job == "passthrough":
@@ -95,7 +95,7 @@ def main(argv=None) -> None:
     elif args.job == "customer-segments":
         result = S.customer_segments(events, work, args.mode, trigger=trigger, state_partitions=args.state_partitions)
     elif args.job == "batch-report":
-        result = S.batch_report(events, work, trigger, args.show)
+        result = S.batch_report(events, work, trigger)
     elif args.job == "late-rows":
         result = S.late_event_quarantine(events, work, trigger)
     elif args.job == "ingest-table":

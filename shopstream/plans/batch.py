@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators.events import count_by, filter_event_types, sliding_window_counts_table, window_counts
 from shopstream.operators.segments import segment_counts, segment_customers
-from shopstream.schema import EVENT_FIELDS
 from shopstream.sources.tables import shop_events
 
 WINDOW = "5 minutes"
@@ -65,16 +64,10 @@ def segment_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_counts(customer_window_segments(spark, data_dir))
 
 
-def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six event fields of every row (used as the input of the JSON jobs)."""
-    return shop_events(spark, data_dir).select(*EVENT_FIELDS)
-
-
 __all__ = [
     "category_window_counts",
     "customer_daily_segments",
     "customer_window_segments",
-    "event_rows",
     "event_type_counts",
     "purchase_filter",
     "segment_counts_per_window",

@@ -39,11 +39,11 @@ def event_file_generator(ticks: DataFrame, folder: str, seed: int = 42, max_reco
 
 
 def generated_event_type_counts(
-    ticks: DataFrame, work_dir: str, seed: int = 42, files_per_trigger: int = 100, trigger: dict | None = None, state_partitions: int | None = None
+    ticks: DataFrame, work_dir: str, seed: int = 42, files_per_trigger: int = 1000, max_records_per_file: int = 100_000, trigger: dict | None = None, state_partitions: int | None = None
 ) -> DataFrame:
     """End to end: generated events to landing files, read as a stream, counted per type in complete mode."""
     folder = f"{work_dir}/landing"
-    write_event_files(ticks, folder, seed)
+    write_event_files(ticks, folder, seed, max_records_per_file)
     events = json_event_stream(
         ticks.sparkSession, folder, GENERATED_EVENT_SCHEMA, max_files_per_trigger=files_per_trigger, timestamp_format=JSON_TIMESTAMP_FORMAT
     )

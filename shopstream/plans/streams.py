@@ -18,6 +18,7 @@ from shopstream.operators.segments import segment_customers
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA
 from shopstream.sinks import json_options
 from shopstream.streaming import runner
+from shopstream.streaming.report import BatchSummary
 from shopstream.streaming.keyed_table import KeyedTable
 from shopstream.streaming.lateness import LateRowSideOutput
 
@@ -154,7 +155,7 @@ def ingest_to_table(lines: DataFrame, table_dir: str, checkpoint: str, trigger:
     return spark.read.parquet(table_dir)
 
 
-def json_file_sink(events: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, max_records_per_file: int = 50) -> DataFrame:
+def json_file_sink(events: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, max_records_per_file: int | None = None) -> DataFrame:
     """Write the six event fields into a folder of JSON-lines files, exactly once; return them read back."""
     spark = events.sparkSession
     writer = events.select(*EVENT_FIELDS).writeStream.format("json").outputMode("append").option("checkpointLocation", checkpoint)
@@ -165,28 +166,11 @@ def json_file_sink(events: DataFrame, folder: str, checkpoint: str, trigger: dic
     return spark.read.schema(EVENT_SCHEMA).options(**json_options()).json(folder)
 
 
-class BatchReport:
-    """Per-batch callback: shows the batch, counts batches, and keeps ``batch_id, arrival_ts, row_count``."""
-
-    def __init__(self, out_dir: str, show_rows: int = 20):
-        self.out_dir = out_dir.rstrip("/")
-        self.show_rows = show_rows
-        self.batches_seen = 0
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches_seen += 1
-        if self.show_rows:
-            print(f"Batch ID: {batch_id}")
-            batch.show(self.show_rows, truncate=False)
-        summary = batch.agg(F.min("arrival_ts").alias("arrival_ts"), F.count(F.lit(1)).alias("row_count")).where("row_count > 0")
-        summary.write.mode("overwrite").parquet(f"{self.out_dir}/{runner.BATCH_ID}={batch_id}")
-
-
-def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None, show_rows: int = 20) -> DataFrame:
-    """One row per non-empty micro-batch: its id, arrival time and row count."""
+def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None) -> DataFrame:
+    """One row per non-empty micro-batch: its id, arrival time (null where events carry none) and row count."""
     spark = events.sparkSession
     checkpoint, out = _paths(work_dir, "batch_report")
-    report = BatchReport(out, show_rows)
+    report = BatchSummary(out)
     query = runner.start_stream(events, report, checkpoint, "append", trigger, "batch_report")
     runner.drain(query)
     rows = spark.read.schema("arrival_ts timestamp, row_count bigint, batch_id bigint").parquet(out)

@@ -8,6 +8,7 @@ the job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,12 +48,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir``, else from the SparkContext's
-    checkpoint folder.  Raises if neither is set: a machine-local default
-    would not survive the loss of that machine.
+    checkpoint folder.  If neither is set, a session in local mode gets a new
+    temporary folder; on a cluster this raises, as a machine-local folder would
+    not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="shopstream-")  # one machine does all the work, so any folder is shared
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach"

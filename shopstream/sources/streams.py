@@ -61,7 +61,7 @@ def json_event_stream(
     timestamp_format: str | None = None,
 ) -> DataFrame:
     """Events from JSON-lines files under the fixed schema, each new file read once."""
-    options = {"mode": mode}
+    options = {"mode": mode, "timeZone": "UTC"}
     if timestamp_format:
         options["timestampFormat"] = timestamp_format
     return _file_stream(spark, path, schema, "json", max_files_per_trigger, None, options)

@@ -4,7 +4,8 @@ Stored merge-on-read: each batch's rows go to their own delta folder,
 overwritten whole if the batch runs again, and readers take the newest row
 per key over the base and the deltas.  A merge therefore writes only the
 batch's rows, however large the table; ``compact`` folds the deltas into a
-new base when they pile up.  Replaying a batch rewrites the same delta, so
+new base when they pile up.  A base counts only once it is complete, and a
+retried compaction replaces an unfinished one.  Replaying a batch rewrites the same delta, so
 the table does not change.
 """
 
@@ -40,7 +41,7 @@ class KeyedTable:
         versions = [
             int(s.getPath().getName()[len(BASE_PREFIX):])
             for s in fs.listStatus(root)
-            if s.isDirectory() and s.getPath().getName().startswith(BASE_PREFIX)
+            if s.getPath().getName().startswith(BASE_PREFIX) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
         ]
         return max(versions) if versions else None
 
@@ -72,5 +73,5 @@ class KeyedTable:
         top = versioned.agg(F.max(BATCH_ID)).first()[0]
         if top is None or top == self._latest_base(spark):
             return top
-        last_row_per_key(versioned, self.keys).drop(BATCH_ID).write.parquet(f"{self.path}/{BASE_PREFIX}{top}")
+        last_row_per_key(versioned, self.keys).drop(BATCH_ID).write.mode("overwrite").parquet(f"{self.path}/{BASE_PREFIX}{top}")
         return top

@@ -13,7 +13,6 @@ on any file system that keeps modification times (local, HDFS).
 
 from __future__ import annotations
 
-import math
 import time
 from dataclasses import dataclass
 
@@ -56,33 +55,23 @@ def _data_files(fs, folder):
     return files
 
 
-def files_per_arrival(df: DataFrame, rows_per_file: int | None, order_col: str = "arrival_ts") -> int:
-    """Files each arrival is split into: enough that the largest arrival has at most ``rows_per_file`` a file."""
-    if not rows_per_file:
-        return 1
-    # One row per arrival, folded to one number on the driver.
-    largest = df.groupBy(order_col).count().agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(largest / rows_per_file))
-
-
 def stage_by_arrival(
     df: DataFrame,
     dest: str,
     order_col: str = "arrival_ts",
     closing_file: bool = True,
     first_mtime_ms: int | None = None,
-    rows_per_file: int | None = None,
+    files_per_arrival: int = 1,
 ) -> ReplayFolder:
     """Write ``df`` under ``dest`` as K files per distinct ``order_col``, arrivals in order.
 
     Each arrival is split into exactly K files by a hash of the whole row, so
     the split is the same if a task is re-run; arrivals too small to fill K
-    files are padded with empty ones.  K is 1 unless ``rows_per_file`` asks
-    for more.  A stream reading ``dest`` with ``maxFilesPerTrigger = K`` gets
+    files are padded with empty ones.  K is ``files_per_arrival``.  A stream reading ``dest`` with ``maxFilesPerTrigger = K`` gets
     one arrival per batch.
     """
     spark = df.sparkSession
-    k = files_per_arrival(df, rows_per_file, order_col)
+    k = files_per_arrival
     staged = df.withColumn(ARRIVAL_PART, F.unix_micros(F.col(order_col)))
     parts = [ARRIVAL_PART]
     if k > 1:

@@ -13,7 +13,7 @@ The final result is then read from those folders:
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,11 @@ BATCH_ID = "batch_id"
 class BatchFolders:
     """``foreachBatch`` sink writing batch ``k`` to ``<path>/batch_id=<k>``."""
 
-    def __init__(self, path: str, keep_empty: bool = False):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.keep_empty = keep_empty
-        self.batches_seen = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches_seen += 1
-        writer = batch.write.mode("overwrite")
-        writer.parquet(f"{self.path}/{BATCH_ID}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
 
 
 @dataclass
@@ -44,12 +40,6 @@ class StreamRun:
     query: StreamingQuery
     out_dir: str
     schema: StructType
-    progress: list = field(default_factory=list)
-
-    @property
-    def last_batch_id(self) -> int | None:
-        ids = [p["batchId"] for p in self.progress]
-        return max(ids) if ids else None
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -116,14 +106,9 @@ def run_to_folders(
     state_partitions: int | None = None,
 ) -> StreamRun:
     """Run ``result`` until the available input is processed, one folder per batch under ``out_dir``."""
-    spark = result.sparkSession
-    progress = ProgressLog.attach(spark)
-    try:
-        query = start_stream(result, BatchFolders(out_dir), checkpoint, output_mode, trigger, query_name, state_partitions)
-        drain(query)
-    finally:
-        progress.detach()
-    return StreamRun(query, out_dir, result.schema, progress.for_query(query.id))
+    query = start_stream(result, BatchFolders(out_dir), checkpoint, output_mode, trigger, query_name, state_partitions)
+    drain(query)
+    return StreamRun(query, out_dir, result.schema)
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
@@ -176,51 +161,3 @@ def complete_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
     if last is None:
         return rows.drop(BATCH_ID).where(F.lit(False))
     return rows.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)
-
-
-class ProgressLog:
-    """Collects the progress report of every batch of every query while attached.
-
-    Reports are small (one per batch, not per row) and kept on the driver.
-    """
-
-    def __init__(self, spark: SparkSession):
-        from pyspark.sql.streaming import StreamingQueryListener
-
-        log = self
-        self.spark = spark
-        self.events: list[dict] = []
-
-        class _Listener(StreamingQueryListener):
-            def onQueryStarted(self, event):
-                pass
-
-            def onQueryProgress(self, event):
-                import json
-
-                log.events.append(json.loads(event.progress.json))
-
-            def onQueryIdle(self, event):
-                pass
-
-            def onQueryTerminated(self, event):
-                pass
-
-        self.listener = _Listener()
-
-    @classmethod
-    def attach(cls, spark: SparkSession) -> ProgressLog:
-        log = cls(spark)
-        spark.streams.addListener(log.listener)
-        return log
-
-    def detach(self) -> None:
-        # Listener events are delivered asynchronously; wait for the queue to drain first.
-        try:
-            self.spark._jsparkSession.sparkContext().listenerBus().waitUntilEmpty()
-        except Exception:
-            pass
-        self.spark.streams.removeListener(self.listener)
-
-    def for_query(self, query_id: str) -> list[dict]:
-        return sorted((e for e in self.events if e.get("id") == str(query_id)), key=lambda e: e["batchId"])

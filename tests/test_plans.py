@@ -68,11 +68,8 @@ def test_last_row_per_key_combines_before_shuffle(spark):
     assert sorted(map(tuple, latest.collect()), key=str) == sorted([("10:00", "u1", "Buyer", 2), ("10:00", None, "Unknown", 1)], key=str)
 
 
-def test_small_file_writers_use_all_cores_without_extra_shuffle(spark):
-    from shopstream.sinks import use_all_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(1000).coalesce(1)
-    assert use_all_cores(few).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert use_all_cores(many) is many  # already spread: left alone, no shuffle added
+def test_json_writer_deals_rows_to_as_many_tasks_as_asked(spark, tmp_path):
+    from shopstream.sinks import write_json_lines
+
+    write_json_lines(spark.range(100).coalesce(1), str(tmp_path / "out"), partitions=5)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 5

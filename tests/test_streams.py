@@ -222,8 +222,8 @@ def test_replay_splits_large_arrivals_and_keeps_batches(spark, sf_small, work):
     from shopstream.streaming import runner
 
     events = spark.read.parquet(f"{sf_small}/shop_events.parquet")
-    replay = stage_by_arrival(events, f"{work}/landing", rows_per_file=60)
-    assert replay.files_per_batch > 1
+    replay = stage_by_arrival(events, f"{work}/landing", files_per_arrival=2)
+    assert replay.files_per_batch == 2
     per_arrival = events.groupBy("arrival_ts").count()
     run = runner.run_to_folders(typed_event_stream(spark, replay.path, replay.files_per_batch).groupBy("arrival_ts").count(), f"{work}/out", f"{work}/ck", "update")
     rows = runner.read_batches(spark, f"{work}/out", run.schema)
@@ -252,7 +252,7 @@ def test_side_tables_have_declared_types(spark, work):
     assert dict(late.dtypes)["batch_id"] == "bigint" and dict(late.dtypes)["window_end"] == "timestamp"
     progress = S.batch_progress(_landing(spark, EDGE_BATCHES, work + "-p"), work + "-p")
     assert progress.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("input_rows", "bigint"), ("watermark", "timestamp"), ("late_rows", "bigint")]
-    report = S.batch_report(_landing(spark, EDGE_BATCHES, work + "-r"), work + "-r", show_rows=0)
+    report = S.batch_report(_landing(spark, EDGE_BATCHES, work + "-r"), work + "-r")
     assert report.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("row_count", "bigint")]
     assert sorted((r.batch_id, r.row_count) for r in report.collect()) == [(0, 3), (1, 1), (2, 1), (3, 2), (4, 1)]
 
