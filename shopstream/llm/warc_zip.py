@@ -1,7 +1,7 @@
 """Web archives packed in ZIP files: written in parallel, read back by byte range.
 
-An archive is a ZIP file with two members stored as they are: WARC records and an
-index with the place of each record.  The reader finds the members through the
+An archive is a ZIP file with two members stored as they are: WARC records, each
+compressed on its own, and an index with the place of each record.  The reader finds the members through the
 central directory, in its ZIP64 form too, and fetches single records by their
 range, so nothing is extracted and one archive can be read by many tasks.
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import datetime
+import gzip
 import hashlib
 import json
 import re
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.storage import stored
 
-RECORDS, INDEX = "records.warc", "index.jsonl"
+RECORDS, INDEX = "records.warc.gz", "index.jsonl"
 ARCHIVE_BYTES = 1 << 30
 _END, _END64, _LOCATOR, _ENTRY, _LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
 
@@ -143,7 +144,7 @@ def write_archives(
                 with archive.open(RECORDS, "w", force_zip64=True) as member:
                     while record is not None and at < archive_bytes:
                         key, url, payload, original = record
-                        data = _record(key, url, payload, base32_sha1(payload), original, date)
+                        data = gzip.compress(_record(key, url, payload, base32_sha1(payload), original, date), 5)
                         member.write(data)
                         index.append(json.dumps({"offset": at, "length": len(data)}))
                         at += len(data)
@@ -215,7 +216,7 @@ def read_records(archives: DataFrame) -> DataFrame:
                             file.close()
                         files, name = pafs.FileSystem.from_uri(archive)
                         path, file = archive, files.open_input_file(name)
-                    found.append(parse_record(read_range(file, offset, length)))
+                    found.append(parse_record(gzip.decompress(read_range(file, offset, length))))
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in found], k) for n, k in zip(names, kinds)], names)
         if file is not None:
             file.close()
