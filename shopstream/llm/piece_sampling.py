@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.words import TextSlice, mix64, text_slices
 
 SAMPLES = 2
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 #: Flattens the weights that are made from merge ranks, which say nothing on how the first merges compare.
 RANK_OFFSET = 100.0
 #: Smoothing: segmentations are drawn by their probability to this power.  At 1 nearly every sample is the likeliest one.
