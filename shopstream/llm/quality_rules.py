@@ -152,7 +152,11 @@ def _judged(rows: DataFrame, limits: DataFrame, max_distance: float) -> DataFram
 
 
 def _group_limits(rows: DataFrame) -> DataFrame:
-    """Centre, inverse covariance and scale for every group of prepared rows; null where there are too few to judge by."""
+    """Centre, inverse covariance and scale for every group of prepared rows; null where there are too few to judge by.
+
+    What is found for a group is stored before it meets the rows again: Spark then
+    knows its size and broadcasts it if small, instead of gathering each group's rows.
+    """
     judged = rows.filter(~F.col("base_failed"))
     sizes = judged.groupBy("own_group").agg(F.count("*").alias("n"))
     peers = stored(sizes.select("own_group", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("own_group")).otherwise("").alias("peers")), "peer-groups")
@@ -167,7 +171,7 @@ def _group_limits(rows: DataFrame) -> DataFrame:
 
     for _ in range(CONCENTRATION_STEPS):
         near = judged.join(estimate, "peers").withColumn("distance", _distance())
-        limits = near.groupBy("peers").agg(F.percentile_approx("distance", SUBSET_SHARE, 1000).alias("limit"))
+        limits = stored(near.groupBy("peers").agg(F.percentile_approx("distance", SUBSET_SHARE, 1000).alias("limit")), "limits")
         subset = near.join(limits, "peers").filter(F.col("distance") <= F.col("limit"))
         sums = [F.sum(n).alias(f"s{i}") for i, n in enumerate(names)]
         products = [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names) if i <= j]
@@ -176,7 +180,7 @@ def _group_limits(rows: DataFrame) -> DataFrame:
             "peers", "n", F.array(*(f"s{i}" for i in range(len(names)))).alias("sums"),
             F.array(*(f"p{min(i, j)}_{max(i, j)}" for i in range(len(names)) for j in range(len(names)))).alias("products"),
         )
-        estimate = stored(_inverted(moments), "estimate")
+        estimate = _inverted(stored(moments, "moments"))
 
     medians = judged.join(estimate, "peers").groupBy("peers").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("median"))
     scales = estimate.join(medians, "peers").select("peers", "centre", "inverse", F.greatest(F.lit(1.0), F.col("median") / CHI2_MEDIAN).alias("scale"))
