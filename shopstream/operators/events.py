@@ -50,6 +50,24 @@ def window_counts(
     return flatten_window(counted)
 
 
+def window_revenue(purchases: DataFrame, by: str = "category", size: str = "5 minutes", time_col: str = "timestamp", price_col: str = "price") -> DataFrame:
+    """Purchases and the sum of their prices per event-time window and key; a null price adds nothing."""
+    sums = [F.count(F.lit(1)).alias("purchase_count"), F.coalesce(F.sum(price_col), F.lit(0.0)).alias("revenue")]
+    return flatten_window(purchases.groupBy(event_window(time_col, size).alias("window"), by).agg(*sums))
+
+
+def carts_not_bought(events: DataFrame) -> DataFrame:
+    """``user_id, product_id, last_cart_at`` of products put in the cart and not bought at that time or later.
+
+    Events without a user, product or time are left out.
+    """
+    latest = lambda kind: F.max(F.when(F.col("event_type") == kind, F.col("timestamp")))
+    known = filter_event_types(events, ["cart", "purchase"]).dropna(subset=["user_id", "product_id", "timestamp"])
+    pairs = known.groupBy("user_id", "product_id").agg(latest("cart").alias("last_cart_at"), latest("purchase").alias("last_bought_at"))
+    left = F.col("last_bought_at").isNull() | (F.col("last_bought_at") < F.col("last_cart_at"))
+    return pairs.where(F.col("last_cart_at").isNotNull() & left).drop("last_bought_at")
+
+
 def sliding_window_counts_table(
     df: DataFrame,
     by: str | list[str] = "event_type",

@@ -35,6 +35,28 @@ def segment_customers(
     return flatten_window(labelled)
 
 
+def segment_labels(
+    df: DataFrame,
+    size: str = "5 minutes",
+    user_col: str = "user_id",
+    type_col: str = "event_type",
+    time_col: str = "timestamp",
+    rules=DEFAULT_RULES,
+    default: str = DEFAULT_SEGMENT,
+) -> DataFrame:
+    """``window_start, window_end, user_id, segment`` as in ``segment_customers``, without the event types.
+
+    The first rule that any event meets decides, so the smallest rule number
+    per user and window gives the label and no set needs to be built.
+    """
+    rule = F.lit(len(rules))
+    for number, (event_type, _) in reversed(list(enumerate(rules))):
+        rule = F.when(F.col(type_col) == event_type, F.lit(number)).otherwise(rule)
+    first = df.groupBy(event_window(time_col, size).alias("window"), F.col(user_col).alias("user_id")).agg(F.min(rule).alias("rule"))
+    labels = F.array(*(F.lit(label) for _, label in rules), F.lit(default))
+    return flatten_window(first.select("window", "user_id", F.get(labels, F.col("rule")).alias("segment")))
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
-    """Users per window and segment, from the output of ``segment_customers``."""
+    """Users per window and segment, from the output of ``segment_labels`` or ``segment_customers``."""
     return segments.groupBy("window_start", "window_end", "segment").agg(F.count(F.lit(1)).alias("users"))

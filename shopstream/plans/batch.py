@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.operators.events import count_by, filter_event_types, sliding_window_counts_table, window_counts
-from shopstream.operators.segments import segment_counts, segment_customers
+from shopstream.operators.events import carts_not_bought, count_by, filter_event_types, sliding_window_counts_table, window_counts, window_revenue
+from shopstream.operators.segments import segment_counts, segment_customers, segment_labels
 from shopstream.sources.tables import shop_events
 
 WINDOW = "5 minutes"
@@ -61,14 +61,27 @@ def customer_daily_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per segment and 5-minute window."""
-    return segment_counts(customer_window_segments(spark, data_dir))
+    events = shop_events(spark, data_dir).select("timestamp", "user_id", "event_type")
+    return segment_counts(segment_labels(events, WINDOW))
+
+
+def price_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per 5-minute window and product category."""
+    return window_revenue(filter_event_types(shop_events(spark, data_dir), ["purchase"]), "category", WINDOW)
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each customer put in the cart and has not bought since, as a basis for reminders."""
+    return carts_not_bought(shop_events(spark, data_dir))
 
 
 __all__ = [
+    "abandoned_carts",
     "category_window_counts",
     "customer_daily_segments",
     "customer_window_segments",
     "event_type_counts",
+    "price_window_stats",
     "purchase_filter",
     "segment_counts_per_window",
     "sliding_window_counts",

@@ -63,3 +63,18 @@ FROM ({CUSTOMER_WINDOW_SEGMENTS_SQL}) GROUP BY ALL
 JSON_ROUND_TRIP_SQL = """
 SELECT user_id, event_type, "timestamp", product_id, category, price FROM shop_events
 """
+
+PRICE_WINDOW_STATS_SQL = """
+SELECT make_timestamp(epoch_us("timestamp") // 300000000 * 300000000) AS window_start,
+       make_timestamp(epoch_us("timestamp") // 300000000 * 300000000 + 300000000) AS window_end,
+       category, count(*) AS purchase_count, coalesce(sum(price), 0.0) AS revenue
+FROM shop_events WHERE event_type = 'purchase' AND "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ABANDONED_CARTS_SQL = """
+SELECT user_id, product_id, max("timestamp") AS last_cart_at FROM shop_events c
+WHERE event_type = 'cart' AND user_id IS NOT NULL AND product_id IS NOT NULL AND "timestamp" IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_events p WHERE p.event_type = 'purchase' AND p.user_id = c.user_id
+                  AND p.product_id = c.product_id AND p."timestamp" >= c."timestamp")
+GROUP BY user_id, product_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.plans import batch, batch_sql
 from tests.helpers import assert_same_rows
@@ -17,6 +18,7 @@ CASES = [
     ("customer_window_segments", batch.customer_window_segments, batch_sql.CUSTOMER_WINDOW_SEGMENTS_SQL),
     ("customer_daily_segments", batch.customer_daily_segments, batch_sql.CUSTOMER_DAILY_SEGMENTS_SQL),
     ("segment_counts_per_window", batch.segment_counts_per_window, batch_sql.SEGMENT_COUNTS_PER_WINDOW_SQL),
+    ("abandoned_carts", batch.abandoned_carts, batch_sql.ABANDONED_CARTS_SQL),
 ]
 
 
@@ -30,6 +32,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_revenue_matches_sql_to_the_cent(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    stats = batch.price_window_stats(spark, data_dir)  # sums of doubles depend on their order in the last digits
+    cents = stats.withColumn("revenue", F.round(F.col("revenue") * 100).cast("long"))
+    sql = f"SELECT * REPLACE (round(revenue * 100)::BIGINT AS revenue) FROM ({batch_sql.PRICE_WINDOW_STATS_SQL})"
+    assert_same_rows(cents, sql, data_dir)
+
+
 def test_count_totals(spark, sf_mid):
     events = spark.read.parquet(f"{sf_mid}/shop_events.parquet")
     total = events.count()
