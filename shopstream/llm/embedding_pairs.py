@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.pairs import classes_of, group_numbers, local_roots, whole_groups
+from shopstream.llm.pairs import classes_of, group_numbers, joined_evenly, local_roots, whole_groups
 from shopstream.llm.storage import stored
 
 THRESHOLD = 0.9
@@ -146,6 +146,6 @@ def near_vectors(vectors: DataFrame, key_col: str = "vec_id", vector_col: str =
 
     found = stored(met.mapInArrow(linked, "a string, b string, links long"), "near-vectors")
     classes = classes_of(units.select("node", "copies", "key"), found)
-    return rows.select("key", "node").join(classes, "node", "left").select(
+    return joined_evenly(rows.select("key", "node"), classes, "node", "key", "left").select(
         "key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("class_id", "key").alias("class_id")
     )

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.pairs import classes_of, connected_components, group_numbers, local_roots, pairs_within, tiled, whole_groups
+from shopstream.llm.pairs import classes_of, connected_components, group_numbers, joined_evenly, local_roots, pairs_within, tiled, whole_groups
 from shopstream.llm.storage import stored
 from shopstream.llm.words import TextSlice, mix64, text_slices, word_windows
 
@@ -163,7 +163,7 @@ def near_duplicates(documents: DataFrame, key_col: str = "doc_id", text_col: str
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width)) for i in range(BANDS)))
     members = texts.select("node", F.explode(bands).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = members.join(shared, "bucket")
+    members = joined_evenly(members, shared, "bucket", "node")
     members = stored(members.join(texts.select("node", "sketch"), "node"), "band-members")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +227,7 @@ def near_duplicates(documents: DataFrame, key_col: str = "doc_id", text_col: str
     met = met.sortWithinPartitions("component", "tile", "node")
     found = stored(met.mapInArrow(verified, "a binary, b binary, links long"), "verified-links")
     nodes = classes_of(texts.select("node", "copies", "key"), found)
-    return rows.select("key", "node").join(nodes, "node", "left").select(
+    return joined_evenly(rows.select("key", "node"), nodes, "node", "key", "left").select(
         "key", F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 

@@ -17,6 +17,31 @@ from pyspark.sql import functions as F
 from shopstream.llm.storage import stored
 
 
+#: Keys are counted in this many buckets to find the frequent ones.
+KEY_BUCKETS = 1024
+#: A bucket is cut when it has this many times the rows of an average one, and more than PART_ROWS.
+PART_SHARE = 4
+PART_ROWS = 1000
+
+
+def joined_evenly(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``facts`` (one row per ``key``) such that the rows of a frequent key share out over many tasks.
+
+    Keys fall into a fixed number of buckets.  A bucket with far more than its
+    share of rows is cut into parts by the hash of ``spread_by``, and the facts
+    of its keys are copied to each part.  Only the buckets' sizes reach the
+    driver.  ``how`` is ``inner`` or ``left``; ``rows`` is read twice.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+    sizes = dict(rows.groupBy(bucket).agg(F.count("*")).collect())  # at most KEY_BUCKETS numbers
+    fair = max(PART_SHARE * sum(sizes.values()) / KEY_BUCKETS, PART_ROWS)
+    parts = " ".join(str(1 + int(sizes.get(i, 0) / fair)) for i in range(KEY_BUCKETS))
+    parts = F.get(F.split(F.lit(parts), " ").cast("array<int>"), bucket)
+    left = rows.withColumn("_part", F.pmod(F.xxhash64(F.lit("part"), spread_by), parts).cast("int"))
+    right = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.join(right, [key, "_part"], how).drop("_part")
+
+
 def meeting_tiles(block: Column, blocks: Column) -> Column:
     """The tiles in which members of ``block`` meet those of every block; explode it to deal them out."""
     return F.transform(
@@ -28,7 +53,7 @@ def meeting_tiles(block: Column, blocks: Column) -> Column:
 def tiled(members: DataFrame, group_col: str, member_col: str, block_rows: int) -> DataFrame:
     """``members`` of groups of two or more, once per tile (``tile`` low, high; ``block``) they meet others in, sorted by tile."""
     sizes = members.groupBy(group_col).agg(F.count("*").alias("members")).filter("members > 1")
-    rows = members.join(sizes, group_col).withColumn("blocks", F.ceil(F.col("members") / block_rows))
+    rows = joined_evenly(members, sizes, group_col, member_col).withColumn("blocks", F.ceil(F.col("members") / block_rows))
     rows = rows.withColumn("block", F.pmod(F.xxhash64(member_col), "blocks"))
     rows = rows.withColumn("tile", F.explode(meeting_tiles(F.col("block"), F.col("blocks")))).drop("members", "blocks")
     return rows.repartition(group_col, "tile").sortWithinPartitions(group_col, "tile")
@@ -113,8 +138,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
         seen = state
         both = stars.union(stars.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("c"), F.least("a", "m").alias("m"))
-        larger = both.filter("b > a").join(nearest, F.col("a") == F.col("c")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = joined_evenly(both.filter("b > a"), nearest, "a", "b").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "c")
         joined = larger.join(least, F.col("a") == F.col("c"))
         smaller = joined.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -133,4 +158,4 @@ def classes_of(nodes: DataFrame, found: DataFrame) -> DataFrame:
     joined = nodes.join(links, "node", "left").join(classes, "node", "left")
     joined = stored(joined.withColumn("component", F.coalesce("component", "node")), "linked-nodes")
     least = joined.groupBy("component").agg(F.min("key").alias("class_id"))
-    return joined.join(least, "component").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return joined_evenly(joined, least, "component", "node").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
