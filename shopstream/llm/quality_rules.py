@@ -212,6 +212,7 @@ def without_outliers(documents: DataFrame, text_col: str = "text", group_cols: t
     def counts(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in _statistics(texts).values()], _COUNTS)
 
+    counts = counts.asNondeterministic()  # else Spark counts every text a second time to filter before the join
     whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document")
     rows = documents.select(whole, *(F.col(c).alias(n) for c, n in zip(group_cols, names)), counts(F.col(text_col)).alias("counts"))
     rows = _prepared(rows.select("document", *names, "counts.*"), names)
