@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.columns import count_words
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE_WORDS = ("licen", "gnu", "public domain", "creative commons", "copyleft")
+GATE_WORDS = ("licen", "gnu", "public domain", "creative commons", "copyleft", "reserved")
 
 #: Phrases that always count, whatever else is found around them.
 BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -30,6 +30,7 @@ LICENSES = {
     "0bsd": ("bsd", "(?:zero clause|0 clause) bsd", "0bsd"),
     "afl": ("academic", "academic free", "afl [0-9] [0-9]"),
     "agpl": ("affero", "(?:gnu )?affero general public", "agpl [0-9] [0-9](?: only| or later)?"),
+    "apache": ("apache", "apache", "apache"),
     "apache-1.1": ("apache", "apache software", "apache 1 [01]"),
     "apache-2.0": ("apache", "apache(?: license)?(?: version)? 2 0", "apache 2 0"),
     "apsl": ("apple", "apple public source", "apsl [0-9] [0-9]"),
@@ -49,11 +50,13 @@ LICENSES = {
     "epl": ("eclipse", "eclipse public", "epl [12] 0"),
     "eupl": ("european", "european union public", "eupl 1 [0-2]"),
     "gfdl": ("documentation", "(?:gnu )?free documentation", "gfdl 1 [0-3]"),
+    "gpl": ("general", "(?:gnu )?general public", "(?:gnu )?gpl"),
     "gpl-2.0": ("gnu", "gnu general public license(?: as published by the free software foundation)?(?: either)? version 2(?: of the)?", "gpl 2 0(?: only| or later)?"),
     "gpl-3.0": ("gnu", "gnu general public license(?: as published by the free software foundation)?(?: either)? version 3(?: of the)?", "gpl 3 0(?: only| or later)?"),
     "isc": ("isc", "isc", "isc"),
     "lgpl": ("lesser", "(?:gnu )?lesser general public", "lgpl [23] [01](?: only| or later)?"),
     "lppl": ("latex", "latex project public", "lppl 1 [0-3]"),
+    "mit": ("mit", "mit", "mit"),
     "mpl": ("mozilla", "mozilla public", "mpl [12] [01]"),
     "ms-pl": ("microsoft", "microsoft public", "ms pl"),
     "ms-rl": ("microsoft", "microsoft reciprocal", "ms rl"),
@@ -71,13 +74,13 @@ LICENSES = {
     "zpl": ("zope", "zope public", "zpl 2 [01]"),
 }
 
-#: Priority and wording; NAME and ID stand for a licence's name and identifier.
+#: Priority and wording; ID stands for a licence's identifier, EITHER for its name or its identifier.
 PHRASINGS = (
     (4, "spdx licen[sc]e identifier ID"),
-    (3, "(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?NAME(?: licen[sc]e)?"),
-    (3, "(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?NAME(?: licen[sc]e)?"),
-    (3, "(?:copy of|terms of|conditions of) the NAME licen[sc]e"),
-    (2, "NAME licen[sc]e(?: agreement)?(?: version [0-9]+(?: [0-9]+)?)?"),
+    (3, "(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of )?(?:the |an? )?EITHER(?: licen[sc]e)?"),
+    (3, "(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?EITHER(?: licen[sc]e)?"),
+    (3, "(?:copy of|terms of|conditions of) the EITHER licen[sc]e"),
+    (2, "EITHER licen[sc]e(?: agreement)?(?: version [0-9]+(?: [0-9]+)?)?"),
     (2, "licen[sc]e ID"),
 )
 
@@ -87,6 +90,7 @@ NOTICES = (
     ("proprietary", "proprietary", 3, "proprietary (?:software )?licen[sc]e"),
     ("commercial", "commercial", 2, "commercial licen[sc]e"),
     ("copyleft", "copyleft", 1, "copyleft"),
+    ("all-rights-reserved", "reserved", 2, "all rights reserved"),
     ("mit", "permission", 3, "permission is hereby granted free of charge to any person obtaining a copy"),
     ("bsd", "redistribution", 3, "redistribution and use in source and binary forms with or without modification are permitted"),
 )
@@ -111,8 +115,8 @@ def signature_rules() -> list[Rule]:
     rules += [Rule(label, keyword, pattern, priority) for label, keyword, priority, pattern in NOTICES]
     for label, (keyword, name, identifier) in LICENSES.items():
         for priority, wording in PHRASINGS:
-            needs = "licen" if "ID" in wording else keyword
-            rules.append(Rule(label, needs, wording.replace("NAME", name).replace("ID", identifier), priority))
+            for term in dict.fromkeys((name, identifier)) if "EITHER" in wording else (identifier,):
+                rules.append(Rule(label, keyword if term == name else "licen", wording.replace("EITHER", term).replace("ID", term), priority))
     return rules
 
 
