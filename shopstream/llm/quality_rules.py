@@ -4,7 +4,8 @@ Every document gets word statistics.  Documents that break a fixed limit fail at
 once.  The rest are judged against the other documents of their language and
 source: a minimum-covariance-determinant estimate (the mean and covariance of
 the three quarters of the group that lie closest together) gives each document a
-Mahalanobis distance, and those far outside are rejected.
+Mahalanobis distance, and those far outside are rejected.  The fewer documents a
+group has, the more its estimate is drawn towards that of its whole language.
 
 The estimate is found by concentration steps over a small table of statistics:
 each step is a grouped quantile of the distances and a grouped sum of moments,
@@ -29,7 +30,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 SUBSET_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-MIN_GROUP_ROWS = 100
+#: A group of so many documents counts as much as its language; so does a language against WIDE.
+PRIOR_ROWS = 50
 #: Squared Mahalanobis distance beyond which a document is rejected: six standard deviations.
 MAX_DISTANCE = 36.0
 #: Median of the chi-squared distribution with as many degrees of freedom as FEATURES has.
@@ -39,6 +41,9 @@ CHI2_MEDIAN = 4.351
 #: (no repeated line anywhere, say) from rejecting the first document that differs a little.
 FEATURES = {"mean_length": 0.08, "symbols": 0.04, "capitals": 0.05, "dup_lines": 0.12, "repeats": 0.10}
 
+#: Variances assumed where a language has hardly any documents: three times the least deviations.
+WIDE = np.diag(np.square([3 * floor for floor in FEATURES.values()]))
+
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
@@ -133,38 +138,63 @@ def _inverted(moments: DataFrame) -> DataFrame:
     return moments.mapInPandas(invert, "peers string, centre array<double>, inverse array<double>")
 
 
+def _drawn_together(estimates: DataFrame) -> DataFrame:
+    """Centre and inverse covariance to judge each group by, from its own estimate and that of its language.
+
+    The weight of each grows smoothly with its number of documents.
+    """
+    p = len(FEATURES)
+
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            centres, inverses = [], []
+            for own, language in zip(frame["own"], frame["language"]):
+                (own_centre, own_spread), (centre, spread) = (
+                    (np.asarray(e["centre"]), np.linalg.inv(np.asarray(e["inverse"]).reshape(p, p)) * e["scale"]) for e in (own, language)
+                )
+                known, weight = (e["n"] / (e["n"] + PRIOR_ROWS) for e in (language, own))
+                spread = known * spread + (1 - known) * WIDE
+                centres.append((weight * own_centre + (1 - weight) * centre).tolist())
+                inverses.append(np.linalg.inv(weight * own_spread + (1 - weight) * spread).ravel().tolist())
+            yield pd.DataFrame({"own_group": frame["own_group"], "centre": centres, "inverse": inverses})
+
+    return estimates.mapInPandas(draw, "own_group string, centre array<double>, inverse array<double>")
+
+
 def _prepared(statistics: DataFrame, group_cols: tuple[str, ...]) -> DataFrame:
-    """The counts with ``base_failed``, the group as one string, and the features."""
+    """The counts with ``base_failed``, the group and its language (the first of ``group_cols``) as one string each, and the features."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    key = F.to_json(F.struct(*(F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(group_cols))))
-    return statistics.withColumn("base_failed", failed).withColumn("own_group", key).withColumns(_features())
+    key = lambda cols: F.to_json(F.struct(*(F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(cols))))
+    groups = {"own_group": key(group_cols), "own_language": F.concat(F.lit("all "), key(group_cols[:1]))}
+    return statistics.withColumns({"base_failed": failed, **groups}).withColumns(_features())
 
 
 def _judged(rows: DataFrame, limits: DataFrame, max_distance: float) -> DataFrame:
     """``rows`` with ``distance`` and ``kept``, without what only the judgement needs."""
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
+    distance = F.when(~F.col("base_failed"), _distance())
     return (
         rows.join(limits, "own_group", "left")
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= max_distance))
-        .drop("own_group", "centre", "inverse", "scale", *FEATURES)
+        .drop("own_group", "own_language", "centre", "inverse", *FEATURES)
     )
 
 
 def _group_limits(rows: DataFrame) -> DataFrame:
-    """Centre, inverse covariance and scale for every group of prepared rows; null where there are too few to judge by.
+    """Centre and inverse covariance for every group of prepared rows.
+
+    Every row takes part in two estimates, that of its group and that of its language.
 
     What is found for a group is stored before it meets the rows again: Spark then
     knows its size and broadcasts it if small, instead of gathering each group's rows.
     """
     judged = rows.filter(~F.col("base_failed"))
-    sizes = judged.groupBy("own_group").agg(F.count("*").alias("n"))
-    peers = stored(sizes.select("own_group", F.when(F.col("n") >= MIN_GROUP_ROWS, F.col("own_group")).otherwise("").alias("peers")), "peer-groups")
-    judged = stored(judged.join(peers, "own_group").select("peers", *FEATURES), "features")
+    groups = stored(judged.select("own_group", "own_language").distinct(), "groups")
+    judged = stored(judged.select(F.explode(F.array("own_group", "own_language")).alias("peers"), *FEATURES), "features")
 
     names = list(FEATURES)
     spread = [F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names]
-    middle = judged.groupBy("peers").agg(F.count("*").alias("n"), *spread).filter(F.col("n") >= MIN_GROUP_ROWS)
+    middle = judged.groupBy("peers").agg(*spread)
     widths = [1 / (F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) + floor**2) for n, floor in FEATURES.items()]
     inverse = F.array(*(widths[i] if i == j else F.lit(0.0) for i in range(len(names)) for j in range(len(names))))
     estimate = stored(middle.select("peers", F.array(*(F.col(n)[1] for n in names)).alias("centre"), inverse.alias("inverse")), "estimate")
@@ -182,18 +212,20 @@ def _group_limits(rows: DataFrame) -> DataFrame:
         )
         estimate = _inverted(stored(moments, "moments"))
 
-    medians = judged.join(estimate, "peers").groupBy("peers").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("median"))
-    scales = estimate.join(medians, "peers").select("peers", "centre", "inverse", F.greatest(F.lit(1.0), F.col("median") / CHI2_MEDIAN).alias("scale"))
-    return stored(peers.join(scales, "peers", "left").drop("peers"), "group-estimates")
+    medians = judged.join(estimate, "peers").groupBy("peers").agg(F.count("*").alias("n"), F.percentile_approx(_distance(), 0.5, 1000).alias("median"))
+    scale = F.greatest(F.lit(1.0), F.col("median") / CHI2_MEDIAN).alias("scale")
+    found = stored(estimate.join(medians, "peers").select("peers", F.struct("n", "centre", "inverse", scale).alias("estimate")), "group-estimates")
+    own, language = (found.select(F.col("peers").alias(f"own_{n}"), F.col("estimate").alias(a)) for n, a in (("group", "own"), ("language", "language")))
+    return stored(_drawn_together(groups.join(own, "own_group").join(language, "own_language").select("own_group", "own", "language")), "group-limits")
 
 
 def outlier_verdicts(statistics: DataFrame, group_cols: tuple[str, ...] = ("lang", "source"), max_distance: float = MAX_DISTANCE) -> DataFrame:
     """``statistics`` with ``base_failed``, ``distance`` (squared; null if not judged) and ``kept``.
 
     Groups are the values of ``group_cols``, null being a value like any other.
-    Groups of under MIN_GROUP_ROWS documents are judged together; where even
-    those are fewer, nothing is rejected as an outlier.  Documents that fail a
-    fixed limit take no part in the estimates.
+    The first of ``group_cols`` is the language, towards whose estimate small
+    groups are drawn.  Documents that fail a fixed limit take no part in the
+    estimates.
     """
     rows = stored(_prepared(statistics, group_cols), "word-statistics")
     return _judged(rows, _group_limits(rows), max_distance)
