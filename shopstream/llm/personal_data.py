@@ -2,7 +2,8 @@
 
 Fixed patterns give e-mail addresses, IP addresses, payment cards and phone
 numbers; these always count.  Looser patterns give candidates: opaque strings,
-phone numbers without a country code, identity numbers, masked addresses.  No
+whatever follows a private field name, phone numbers without a country code,
+identity numbers, masked addresses.  No
 labelled examples are needed for them: several labelers (known formats, a
 gazetteer of field names, the surrounding text, the look of the string) vote or
 abstain on each candidate, expectation-maximisation estimates from all votes how
@@ -42,12 +43,24 @@ _CANDIDATES = {
     "id_number": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     "masked_email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z0-9-]++)+"),
 }
-MIN_SECRET = 12
+#: Least length of an opaque string that no field name announces, and of a key or token after its field name.
+MIN_SECRET, MIN_VALUE = 12, 6
 
 #: Field names that announce private values, and those that announce harmless ones.
 PRIVATE_FIELDS = frozenset("password passwd pwd passphrase token secret key apikey auth credential credentials bearer pin phone tel telephone mobile cell call fax contact ssn social security passport insurance mail email reach".split())
 HARMLESS_FIELDS = frozenset("isbn issn doi version commit revision checksum sha md5 hash build order article figure table page model part serial release id".split())
-_WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]{0,6}$")
+#: Fields whose values people make up: any word or number may be one.
+FREE_FIELDS = frozenset("password passwd pwd passphrase pin credential credentials".split())
+_WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]{0,6}(?: is )?$")
+#: A private field name up to its value: after a colon or equals sign anything, else only what holds a digit and is no short number.
+_FIELD = re.compile(
+    rf"(?<![A-Za-z])({'|'.join(sorted(PRIVATE_FIELDS, key=len, reverse=True))})(?![A-Za-z])"
+    r"(?:[\"')\]]?[ \t]*[:=][ \t]*| (?:is )?(?=[^\s0-9]*[0-9])(?=\S{4}))", re.IGNORECASE,
+)
+#: A value: what stands in quotes, or all up to white space, a tag or the next field; a passphrase goes on to the end of its clause.
+_QUOTED = re.compile(r"""(["'])([^\n]+?)\1(?![A-Za-z0-9])""")
+_VALUE = re.compile(r"""(?:(?!</?[A-Za-z]|[&,;][A-Za-z_]+[=:]|["'](?:[\s,;)}\]]|$))\S)+""")
+_PHRASE = re.compile(r"""[^\n.,;<>"]+""")
 _KNOWN_FORMAT = re.compile(r"A[KS]IA[A-Z0-9]{16}|gh[pousr][A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|eyJ[A-Za-z0-9]+")
 _SWITCH = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 LABELERS = ("format", "gazetteer", "context", "look")
@@ -90,36 +103,51 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 def _votes(text: str, start: int, end: int, kind: str) -> str:
     """One character per labeler: + for private, - for harmless, 0 for no opinion."""
     value, before = text[start:end], text[max(0, start - 40) : start]
+    word = _WORD_BEFORE.search(before)
+    name = word[1].lower() if word else ""
     switches = len(_SWITCH.findall(value))
+    # A plain word is a candidate only for the field name and the sign before it, so these say little more about it.
+    plain = kind == "secret" and (len(value) < MIN_VALUE or not _DIGIT.search(value))
     if kind == "secret":
-        form = "+" if _KNOWN_FORMAT.fullmatch(value) else "0"
+        form = "+" if _KNOWN_FORMAT.fullmatch(value) or name in FREE_FIELDS else "-" if plain else "0"
         look = "+" if switches >= 4 else "-" if switches <= 1 else "0"
     else:
         digits = [c for c in value if c.isdigit()]
         form = "0" if kind == "masked_email" else "-" if digits[0] in "01" and kind == "local_phone" or digits[:3] in (["0"] * 3, ["6"] * 3) else "+"
         look = "-" if digits and len(set(digits)) <= 2 else "+"
-    word = _WORD_BEFORE.search(before)
-    name = word[1].lower() if word else ""
-    field = "+" if name in PRIVATE_FIELDS else "-" if name in HARMLESS_FIELDS else "0"
+    announced = name in FREE_FIELDS or name in PRIVATE_FIELDS and not plain  # "key: patience" is ordinary prose
+    field = "+" if announced else "-" if name in HARMLESS_FIELDS else "0"
     near = before[-1:] + text[end : end + 1]
-    around = "-" if "/" in near or "_" in near or "." in before[-1:] else "+" if before.rstrip(" \"'")[-1:] in ("=", ":") else "0"
+    around = "-" if "/" in near or "_" in near or "." in before[-1:] else "+" if not plain and before.rstrip(" \"'")[-1:] in ("=", ":") else "0"
     return form + field + around + look
 
 
+def _field_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the value after every private field name."""
+    for field in _FIELD.finditer(text):
+        start = field.end()
+        if quoted := _QUOTED.match(text, start):
+            yield quoted.span(2)
+        elif value := (_PHRASE if field[1].lower() == "passphrase" else _VALUE).match(text, start):
+            end = start + len(value[0].rstrip(" \t\r.,;:)]}"))
+            if end > start:
+                yield start, end
+
+
 def candidate_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and features (kind, votes, length class) of spans that may be private, outside those taken."""
-    if not _DIGIT.search(text) and "at)" not in text and "at]" not in text:
-        return []
-    found = [
-        (*m.span(), kind)
-        for kind, pattern in _CANDIDATES.items()
-        for m in pattern.finditer(text)
-        if kind != "secret" or len(m[0]) >= MIN_SECRET and not m[0].isdigit()
-    ]
+    found = [(*span, "secret") for span in _field_values(text)]
+    if _DIGIT.search(text) or "at)" in text or "at]" in text:
+        found += [
+            (*m.span(), kind)
+            for kind, pattern in _CANDIDATES.items()
+            for m in pattern.finditer(text)
+            if kind != "secret" or len(m[0]) >= MIN_SECRET and not m[0].isdigit()
+        ]
     result, free = [], 0
     covered = sorted((start, end) for start, end, _ in taken)
     at = 0
-    for start, end, kind in sorted(found):
+    for start, end, kind in sorted(found, key=lambda s: (s[0], -s[1], s[2] == "secret")):
         while at < len(covered) and covered[at][1] <= start:
             at += 1
         if start >= free and not (at < len(covered) and covered[at][0] < end):
