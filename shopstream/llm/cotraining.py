@@ -52,14 +52,13 @@ def text_view(texts: pa.Array) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def metadata_view(source: pa.Array, lang: pa.Array, length: pa.Array) -> np.ndarray:
-    """One row per document: hashed source, language and both together, and its length; null is a value of its own."""
+def metadata_view(source: pa.Array, lang: pa.Array, both: pa.Array, length: pa.Array) -> np.ndarray:
+    """One row per document: its length, and buckets for the hashes of its source, its language and both together."""
     size = np.log1p(np.maximum(pc.fill_null(length.cast(pa.float64()), 0.0).to_numpy(zero_copy_only=False), 0.0)) / 10
     rows = np.zeros((len(source), METADATA_BUCKETS + 3), np.float32)
     rows[:, -3:] = np.column_stack([np.ones(len(source)), size, size**2])
-    names = [pc.fill_null(c.cast(pa.string()), "\0").to_pylist() for c in (source, lang)]
-    for values in (names[0], [f"\1{x}" for x in names[1]], [f"{a}\2{b}" for a, b in zip(*names)]):
-        keys = np.array([int.from_bytes(v.encode()[-8:], "little") ^ len(v) << 56 for v in values], np.uint64)
+    for hashes in (source, lang, both):
+        keys = hashes.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         rows[np.arange(len(rows)), (mix64(keys) % np.uint64(METADATA_BUCKETS)).astype(np.int64)] += 1
     return rows
 
@@ -116,7 +115,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
 
 def _views(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     plain = lambda c: c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c
-    return text_view(plain(batch["text"])), metadata_view(*(plain(batch[c]) for c in ("source", "lang", "length")))
+    return text_view(plain(batch["text"])), metadata_view(*(plain(batch[c]) for c in ("source", "lang", "both", "length")))
 
 
 def train_quality(
@@ -147,7 +146,10 @@ def train_quality(
 
 
 def _columns(documents: DataFrame, key_col: str) -> DataFrame:
-    return documents.select(F.col(key_col).alias("key"), "text", "source", "lang", F.length("text").alias("length"))
+    """What the views are made of; hashes cover whole names, and the numbers between them tell a null by its place."""
+    source, lang = (F.col(c).cast("string") for c in ("source", "lang"))
+    hashes = {"source": F.xxhash64(F.lit(0), source), "lang": F.xxhash64(F.lit(1), lang), "both": F.xxhash64(F.lit(2), source, F.lit(3), lang)}
+    return documents.select(F.col(key_col).alias("key"), "text", *(h.alias(n) for n, h in hashes.items()), F.length("text").alias("length"))
 
 
 def score_quality(documents: DataFrame, model: Model | None, key_col: str = "doc_id") -> DataFrame:
