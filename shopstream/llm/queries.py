@@ -10,10 +10,13 @@ from shopstream.llm.embedding_pairs import near_vectors
 from shopstream.llm.licenses import scan_licenses
 from shopstream.llm.mixing import fair_mix
 from shopstream.llm.ngram_join import near_duplicates
+from shopstream.llm.partition_search import nearest_vectors
 from shopstream.llm.personal_data import BASE_KINDS, private_spans, span_text
 from shopstream.llm.piece_sampling import default_model, encode_samples, load_vocabulary
 from shopstream.llm.quality_rules import outlier_verdicts, word_statistics
+from shopstream.llm.resampling import resampled
 from shopstream.llm.sharding import assign_shards
+from shopstream.llm.vector_codes import books_digest, vector_codes
 from shopstream.llm.warc_zip import read_records, write_archives
 from shopstream.session import new_work_dir
 
@@ -89,3 +92,22 @@ def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled SentencePiece encodings of every document, decoded again to compare."""
     encoded = encode_samples(_table(spark, data_dir, "documents"), load_vocabulary(default_model()))
     return encoded.withColumnRenamed("key", "doc_id")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes(_table(spark, data_dir, "embeddings"))
+    return codes.select(F.col("key").alias("vec_id"), "code", "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    found = nearest_vectors(embeddings, embeddings.filter("vec_id % 100 = 0"), neighbours=10)
+    return found.select(F.col("query_key").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's; all are returned with their scores."""
+    drawn = resampled(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10, longest=1)
+    return drawn.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
