@@ -56,11 +56,12 @@ def _with_square(vectors: np.ndarray) -> np.ndarray:
 
 
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
-    """The nearest other rows of each row, by brute force in slices."""
+    """The nearest other rows of each row, by brute force in slices of bounded memory."""
     squares = (vectors**2).sum(1)
     found = []
-    for start in range(0, len(vectors), 1024):
-        part = vectors[start : start + 1024]
+    rows = max(1, (1 << 21) // len(vectors))
+    for start in range(0, len(vectors), rows):
+        part = vectors[start : start + rows]
         distance = squares[None, :] - 2 * part @ vectors.T
         distance[np.arange(len(part)), start + np.arange(len(part))] = np.inf
         found.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours])
@@ -141,6 +142,24 @@ def fit_router(sample: np.ndarray, partitions: int, recall: float = RECALL, step
     return Router(router.weights, int(np.searchsorted(reached, recall)) + 1)
 
 
+def _fitted(vectors: DataFrame, length: int, partitions: int, recall: float) -> Router:
+    """The router for ``vectors`` (key, vector), fitted by one task on the different ones among at most SAMPLE_ROWS of them."""
+    if partitions == 1:
+        return Router(np.zeros((length + 2, 1)), 1)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = [as_matrix(batch.column(0)) for batch in batches if len(batch)]
+        if read:
+            sample = np.unique(np.concatenate(read), axis=0)
+            sample = sample[np.random.Generator(np.random.PCG64(3)).permutation(len(sample))]
+            router = fit_router(sample, max(1, min(partitions, len(sample) // (8 * GRAPH_NEIGHBOURS))), recall)
+            yield pa.RecordBatch.from_arrays([pa.array([router.weights.ravel()]), pa.array([router.probes])], ["weights", "probes"])
+
+    sample = vectors.withColumn("place", F.xxhash64("key")).orderBy("place", "key").limit(SAMPLE_ROWS)
+    fitted = sample.select("vector").repartition(1).mapInArrow(fit, "weights array<double>, probes long").first()
+    return Router(np.array(fitted["weights"]).reshape(length + 2, -1), fitted["probes"])
+
+
 def _filed(vectors: DataFrame, router: Router, count: int) -> DataFrame:
     """``vectors`` (key, vector) once for each of its ``count`` most probable partitions."""
 
@@ -201,11 +220,8 @@ def nearest_vectors(
     length = usual_length(vectors, "vector")
     vectors, queries = (df.filter(F.size("vector") == length) for df in (vectors, queries))
 
-    sample = vectors.withColumn("place", F.xxhash64("key")).orderBy("place", "key").limit(SAMPLE_ROWS).select("vector").toArrow()
-    distinct = np.unique(as_matrix(sample.column(0)), axis=0) if len(sample) else np.zeros((0, length))
-    distinct = distinct[np.random.Generator(np.random.PCG64(3)).permutation(len(distinct))]
-    partitions = max(1, min(MAX_PARTITIONS, vectors.count() // PARTITION_ROWS, len(distinct) // (8 * GRAPH_NEIGHBOURS)))
-    router = fit_router(distinct, partitions, recall)
+    partitions = max(1, min(MAX_PARTITIONS, vectors.count() // PARTITION_ROWS))
+    router = _fitted(vectors, length, partitions, recall)
 
     filed = stored(_filed(vectors, router, 1), "filed-vectors")
     sent = stored(_filed(queries, router, router.probes), "sent-queries")

@@ -3,8 +3,8 @@
 Defaults are the feed's: a rate source of 5 ticks a second, 5-minute windows
 (sliding by 1 minute), a 1-minute watermark.  Each runs until stopped on a
 processing-time trigger unless another trigger is given, and hands every
-micro-batch to a callback or the console; without either, a row about each batch
-is stored beside the checkpoint.
+micro-batch to a callback or the console; without either, its rows are shown and a
+row about it is stored beside the checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from shopstream.operators.segments import segment_customers
 from shopstream.operators.synth import rate_events
 from shopstream.sources.streams import json_event_stream, rate_stream
 from shopstream.streaming import runner
-from shopstream.streaming.report import BatchSummary
+from shopstream.streaming.report import BatchReport
 
 LIVE = {"processingTime": "5 seconds"}
 
@@ -27,7 +27,7 @@ LIVE = {"processingTime": "5 seconds"}
 def _start(result: DataFrame, checkpoint: str, mode: str, callback, trigger, console: bool, state_partitions=None) -> StreamingQuery:
     if console:
         return runner.run_to_console(result, checkpoint, mode, trigger or LIVE)
-    return runner.start_stream(result, callback or BatchSummary(f"{checkpoint.rstrip('/')}-report"), checkpoint, mode, trigger or LIVE, state_partitions=state_partitions)
+    return runner.start_stream(result, callback or BatchReport(f"{checkpoint.rstrip('/')}-report"), checkpoint, mode, trigger or LIVE, state_partitions=state_partitions)
 
 
 def rate_events_pipeline(spark: SparkSession, checkpoint: str, rows_per_second: int = 5, seed: int = 42,

@@ -18,9 +18,9 @@ from shopstream.operators.segments import segment_customers
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA
 from shopstream.sinks import json_options
 from shopstream.streaming import runner
-from shopstream.streaming.report import BatchSummary
 from shopstream.streaming.keyed_table import KeyedTable
-from shopstream.streaming.lateness import LateRowSideOutput
+from shopstream.streaming.lateness import CountsAndLateRows, counts_beside_events
+from shopstream.streaming.report import BatchReport, read_report
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
@@ -166,51 +166,55 @@ def json_file_sink(events: DataFrame, folder: str, checkpoint: str, trigger: dic
     return spark.read.schema(EVENT_SCHEMA).options(**json_options()).json(folder)
 
 
-def batch_report(events: DataFrame, work_dir: str, trigger: dict | None = None) -> DataFrame:
-    """One row per non-empty micro-batch: its id, arrival time (null where events carry none) and row count."""
+def batch_report(
+    events: DataFrame, work_dir: str, trigger: dict | None = None, show_rows: int = 20, delay: str = DELAY, name: str = "batch_report"
+) -> DataFrame:
+    """Show every micro-batch's rows on the console and keep a row about it.
+
+    Returns ``batch_id, arrival_ts, row_count, watermark, late_rows``, one row
+    per batch, also for those without rows.  ``arrival_ts`` is null where events carry
+    none; without event times there is no watermark and nothing is late.
+    """
     spark = events.sparkSession
-    checkpoint, out = _paths(work_dir, "batch_report")
-    report = BatchSummary(out)
-    query = runner.start_stream(events, report, checkpoint, "append", trigger, "batch_report")
+    checkpoint, out = _paths(work_dir, name)
+    timed = events.withWatermark("timestamp", delay) if "timestamp" in events.columns else events
+    query = runner.start_stream(timed, BatchReport(out, checkpoint, show_rows), checkpoint, "append", trigger, name)
     runner.drain(query)
-    rows = spark.read.schema("arrival_ts timestamp, row_count bigint, batch_id bigint").parquet(out)
-    return rows.select(runner.BATCH_ID, "arrival_ts", "row_count").where("row_count > 0")
+    return read_report(spark, out)
 
 
-def late_rows(
+def counts_with_late_rows(
     events: DataFrame,
     work_dir: str,
+    by: str = "event_type",
     size: str = WINDOW,
     delay: str = DELAY,
     trigger: dict | None = None,
-    with_counts: bool = True,
     state_partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Late rows kept aside, next to the usual window counts.
+    name: str = "counts_with_late_rows",
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts per window and key, the rows that came too late for them, and a report of every batch, from one query.
 
-    Runs the side-output query over raw batches and, when ``with_counts``, the
-    update-mode window counts on the same source.  Returns (late rows, batch stats).
+    The counts are those of ``windowed_counts`` in update mode.  Every event with
+    a time is either counted or among the late rows.
     """
     spark = events.sparkSession
-    checkpoint, out = _paths(work_dir, "late_rows")
-    side = LateRowSideOutput(out, delay, size)
-    query = runner.start_stream(events, side, checkpoint, "append", trigger, "late_rows")
-    if with_counts:
-        windowed_counts(events, work_dir, "update", size, None, "event_type", delay, trigger, "late_rows_counts", state_partitions)
-    runner.drain(query)
-    return side.read_late(spark, events.schema), side.read_stats(spark)
+    checkpoint, out = _paths(work_dir, name)
+    result = counts_beside_events(events, by, size, delay)
+    sink = CountsAndLateRows(out, checkpoint, by, size)
+    runner.drain(runner.start_stream(result, sink, checkpoint, "update", trigger, name, state_partitions))
+    return sink.counts(spark, result.schema), sink.late_events(spark, result.schema), sink.report(spark)
 
 
 def late_event_quarantine(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
-    late, _ = late_rows(events, work_dir, trigger=trigger, state_partitions=state_partitions)
-    cols = ["batch_id", "window_start", "window_end"] + [c for c in events.columns]
-    return late.select(*cols)
+    """Events that came too late for their window, with the batch and window; the window counts go on as usual."""
+    return counts_with_late_rows(events, work_dir, trigger=trigger, state_partitions=state_partitions)[1]
 
 
-def batch_progress(events: DataFrame, work_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Per batch: input rows, the watermark in force and the rows dropped as late."""
-    _, stats = late_rows(events, work_dir, trigger=trigger, with_counts=False)
-    return stats.select("batch_id", "arrival_ts", "input_rows", "watermark", "late_rows")
+def batch_progress(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Per batch of the window counts: input rows, the watermark in force and the rows dropped as late."""
+    report = counts_with_late_rows(events, work_dir, trigger=trigger, state_partitions=state_partitions)[2]
+    return report.select("batch_id", "arrival_ts", F.col("row_count").alias("input_rows"), "watermark", "late_rows")
 
 
 def upsert_segments(

@@ -1,121 +1,66 @@
-"""Late rows kept aside instead of dropped, and a per-batch progress table.
-
-Spark drops rows of closed windows silently inside its stateful aggregate.
-This callback applies the same rule to each raw micro-batch on its own, so the
-rows can be written to a side table: a row of batch k is late when its
-window's end is at or before L(k), the greatest event time of batches up to
-k-2, cut to milliseconds, less the delay (Spark filters late rows with the
-watermark the previous batch left behind).  The greatest event time of each
-batch is kept in a small table next to the output, so a restarted query picks
-up the same watermark.
+"""Window counts that keep the rows they drop.
+
+Spark's stateful aggregate silently drops rows of closed windows.  Here one query
+has two branches over the same source: the window counts, and the rows that they
+are counted from.  Both branches see the same micro-batches under the same
+watermark, however the source cuts them, so a row is either counted or late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.windows import bucket_start, duration_micros
+from shopstream.operators.events import window_counts
+from shopstream.streaming.report import facts, read_report, store_facts
+from shopstream.streaming.runner import BATCH_ID, last_row_per_key, read_batches
+from shopstream.streaming.watermark import batch_watermark, is_late
+
+EVENT = "event"
+
+
+def counts_beside_events(events: DataFrame, by: str, size: str, delay: str) -> DataFrame:
+    """The windows that a batch changes, and every event of the batch whole in the column ``event``.
+
+    An event's row has no count, and a count's row no event.
+    """
+    counts = window_counts(events.select("timestamp", by), by, size, watermark=delay)
+    return counts.unionByName(events.select(F.struct(*events.columns).alias(EVENT)), allowMissingColumns=True)
+
+
+class CountsAndLateRows:
+    """``foreachBatch`` sink for ``counts_beside_events``: keeps counts and late events under ``out_dir``, and a report of every batch.
+
+    One pass over the batch writes both and observes the facts for the report.
+    """
 
-BATCH_ID = "batch_id"
-
-
-class LateRowSideOutput:
-    """``foreachBatch`` callback: late rows to ``<out>/late``, batch statistics to ``<out>/stats``."""
-
-    def __init__(self, out_dir: str, delay: str = "1 minute", size: str = "5 minutes", time_col: str = "timestamp", arrival_col: str | None = "arrival_ts"):
-        self.out_dir = out_dir.rstrip("/")
-        self.delay_us = duration_micros(delay)
-        self.size = size
-        self.time_col = time_col
-        self.arrival_col = arrival_col
-        self._maxima = None
-
-    @property
-    def late_dir(self) -> str:
-        return f"{self.out_dir}/late"
-
-    @property
-    def stats_dir(self) -> str:
-        return f"{self.out_dir}/stats"
-
-    STATS_SCHEMA = "arrival_ts timestamp, input_rows bigint, watermark timestamp, late_rows bigint, max_event_us bigint, batch_id bigint"
-
-    def read_stats(self, spark):
-        """One row per batch: ``batch_id, arrival_ts, input_rows, watermark, late_rows``."""
-        return spark.read.schema(self.STATS_SCHEMA).parquet(self.stats_dir).select(
-            BATCH_ID, "arrival_ts", "input_rows", "watermark", "late_rows"
-        )
-
-    def read_late(self, spark, batch_schema):
-        """Late rows: ``batch_id, window_start, window_end`` and the batch's own columns."""
-        from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-
-        fields = [StructField("window_start", TimestampType()), StructField("window_end", TimestampType())]
-        full = StructType(fields + list(batch_schema.fields) + [StructField(BATCH_ID, LongType())])
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(self.late_dir)
-        if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-            return spark.createDataFrame([], full).select(BATCH_ID, *[f.name for f in full.fields if f.name != BATCH_ID])
-        rows = spark.read.schema(full).parquet(self.late_dir)
-        return rows.select(BATCH_ID, *[f.name for f in full.fields if f.name != BATCH_ID])
-
-    def _load_maxima(self, spark) -> dict:
-        """Greatest event time per batch so far, read once from the stats table (after a restart)."""
-        if self._maxima is None:
-            self._maxima = {}
-            jpath = spark._jvm.org.apache.hadoop.fs.Path(self.stats_dir)
-            if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
-                # One row per batch so far.
-                for row in spark.read.schema(self.STATS_SCHEMA).parquet(self.stats_dir).select(BATCH_ID, "max_event_us").collect():
-                    self._maxima[row[0]] = row[1]
-        return self._maxima
-
-    def _max_event_us_before(self, spark, batch_id: int):
-        """Greatest event time (microseconds) over batches ``< batch_id``, or None."""
-        values = [v for k, v in self._load_maxima(spark).items() if k < batch_id and v is not None]
-        return max(values) if values else None
-
-    def _watermark_us(self, max_us):
-        return None if max_us is None else (max_us // 1000) * 1000 - self.delay_us
+    def __init__(self, out_dir: str, checkpoint: str, by: str, size: str):
+        self.rows_dir, self.report_dir = f"{out_dir.rstrip('/')}/rows", f"{out_dir.rstrip('/')}/report"
+        self.checkpoint, self.by, self.size = checkpoint, by, size
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        late_mark = self._watermark_us(self._max_event_us_before(spark, batch_id - 1))
-        in_force = self._watermark_us(self._max_event_us_before(spark, batch_id))
-        # Window bounds by epoch arithmetic: Spark's window() would also filter out null event times,
-        # and those rows still count as input here.
-        width = duration_micros(self.size)
-        start = bucket_start(self.time_col, width)
-        window = F.struct(start.alias("start"), F.timestamp_micros(F.unix_micros(start) + F.lit(width)).alias("end"))
-        tagged = batch.withColumn("_window", F.when(F.col(self.time_col).isNotNull(), window))
-        if late_mark is None:
-            is_late = F.lit(False)
-        else:
-            is_late = F.col(self.time_col).isNotNull() & (F.unix_micros(F.col("_window.end")) <= F.lit(late_mark))
-        tagged = tagged.withColumn("_late", is_late).persist()
-        try:
-            late = tagged.where("_late").select(
-                F.col("_window.start").alias("window_start"),
-                F.col("_window.end").alias("window_end"),
-                *[c for c in batch.columns],
-            )
-            late.write.mode("overwrite").parquet(f"{self.late_dir}/{BATCH_ID}={batch_id}")
-            arrival = F.min(self.arrival_col) if self.arrival_col else F.lit(None).cast("timestamp")
-            stats = tagged.agg(
-                arrival.alias("arrival_ts"),
-                F.count(F.lit(1)).alias("input_rows"),
-                F.max(F.unix_micros(F.col(self.time_col))).alias("max_event_us"),
-                F.sum(F.col("_late").cast("bigint")).alias("late_rows"),
-            ).select(
-                "arrival_ts",
-                "input_rows",
-                (F.timestamp_micros(F.lit(in_force)) if in_force is not None else F.lit(None).cast("timestamp")).alias("watermark"),
-                F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-                "max_event_us",
-            )
-            stats = stats.coalesce(1).persist()
-            stats.write.mode("overwrite").parquet(f"{self.stats_dir}/{BATCH_ID}={batch_id}")
-            self._maxima[batch_id] = stats.first()["max_event_us"]
-            stats.unpersist()
-        finally:
-            tagged.unpersist()
+        late = is_late(f"{EVENT}.timestamp", self.size, batch_watermark(spark, self.checkpoint, batch_id - 1))
+        seen = Observation()
+        event = batch.select("*", F.col(f"{EVENT}.arrival_ts")) if "arrival_ts" in batch.schema[EVENT].dataType.names else batch
+        observed = event.observe(seen, *facts(event, late, EVENT)).select(*batch.columns)
+        observed.where(F.col(EVENT).isNull() | late).write.mode("overwrite").parquet(f"{self.rows_dir}/{BATCH_ID}={batch_id}")
+        found = seen.get
+        current = batch_watermark(spark, self.checkpoint, batch_id)
+        store_facts(spark, self.report_dir, batch_id, found["arrival_ts"], found["row_count"], current, found["late_rows"])
+
+    def counts(self, spark: SparkSession, schema) -> DataFrame:
+        """The latest count of every window and key."""
+        rows = read_batches(spark, self.rows_dir, schema).where(F.col(EVENT).isNull()).drop(EVENT)
+        return last_row_per_key(rows, ["window_start", self.by]).drop(BATCH_ID)
+
+    def late_events(self, spark: SparkSession, schema) -> DataFrame:
+        """``batch_id, window_start, window_end`` and the columns of every event that came too late for its window."""
+        rows = read_batches(spark, self.rows_dir, schema).where(F.col(EVENT).isNotNull())
+        start, width = bucket_start(f"{EVENT}.timestamp", duration_micros(self.size)), F.lit(duration_micros(self.size))
+        end = F.timestamp_micros(F.unix_micros(start) + width)
+        return rows.select(BATCH_ID, start.alias("window_start"), end.alias("window_end"), f"{EVENT}.*")
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        return read_report(spark, self.report_dir)

@@ -142,6 +142,27 @@ def test_late_rows_kept_aside_and_progress(spark, work):
     assert progress[-1].arrival_ts is None
 
 
+@pytest.mark.parametrize("files", [None, 2, 3])
+def test_every_timed_row_is_counted_or_late(spark, sf_small, work, files):
+    """However the source cuts its batches, counts and late rows come from the same ones."""
+    events = spark.read.parquet(f"{sf_small}/shop_events.parquet")
+    folder = stage_by_arrival(events.where("arrival_ts < '2025-06-02 04:00:00'"), f"{work}/landing", files_per_arrival=2).path
+    counts, late, report = S.counts_with_late_rows(typed_event_stream(spark, folder, files and files * 3), work, state_partitions=2)
+    timed = spark.read.option("recursiveFileLookup", "true").parquet(folder).where("timestamp is not null").count()
+    assert counts.agg({"event_count": "sum"}).first()[0] + late.count() == timed
+    assert report.agg({"late_rows": "sum"}).first()[0] == late.count()
+    assert late.count() > 0 if files else report.where("row_count > 0").count() == 1
+
+
+def test_report_shows_rows_of_any_stream(spark, work, capsys):
+    """Rows without arrival or event time are shown and counted; a batch without rows has its row too."""
+    events = _landing(spark, EDGE_BATCHES[:2], work).where("user_id <> 'u1' or event_type = 'b'").select("user_id", "event_type")
+    report = S.batch_report(events, work)
+    assert sorted((r.batch_id, r.row_count, r.late_rows, r.watermark) for r in report.collect()) == [(0, 1, 0, None), (1, 0, 0, None), (2, 0, 0, None)]
+    shown = capsys.readouterr().out
+    assert "Batch 0" in shown and "|u1     |b         |" in shown
+
+
 def test_upsert_table_equals_update_result(spark, work):
     merged = S.upsert_segments(_landing(spark, SEGMENT_BATCHES, work), work)
     assert merged.count() == 6
@@ -253,8 +274,9 @@ def test_side_tables_have_declared_types(spark, work):
     progress = S.batch_progress(_landing(spark, EDGE_BATCHES, work + "-p"), work + "-p")
     assert progress.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("input_rows", "bigint"), ("watermark", "timestamp"), ("late_rows", "bigint")]
     report = S.batch_report(_landing(spark, EDGE_BATCHES, work + "-r"), work + "-r")
-    assert report.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("row_count", "bigint")]
-    assert sorted((r.batch_id, r.row_count) for r in report.collect()) == [(0, 3), (1, 1), (2, 1), (3, 2), (4, 1)]
+    assert report.dtypes == [("batch_id", "bigint"), ("arrival_ts", "timestamp"), ("row_count", "bigint"), ("watermark", "timestamp"), ("late_rows", "bigint")]
+    rows = [(0, 3, 0), (1, 1, 0), (2, 1, 0), (3, 2, 1), (4, 1, 0), (5, 0, 0)]
+    assert sorted((r.batch_id, r.row_count, r.late_rows) for r in report.collect()) == rows
 
 
 def test_file_sinks_exactly_once_across_restart(spark, work):
