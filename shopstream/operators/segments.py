@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.segments import DEFAULT_RULES, DEFAULT_SEGMENT, segment_of
-from shopstream.functions.windows import event_window, flatten_window
+from shopstream.functions.windows import bucket_start, duration_micros, event_window, flatten_window
 
 
 def segment_customers(
@@ -57,6 +57,40 @@ def segment_labels(
     return flatten_window(first.select("window", "user_id", F.get(labels, F.col("rule")).alias("segment")))
 
 
+def segment_sessions(
+    df: DataFrame,
+    gap: str = "5 minutes",
+    user_col: str = "user_id",
+    type_col: str = "event_type",
+    time_col: str = "timestamp",
+    rules=DEFAULT_RULES,
+    default: str = DEFAULT_SEGMENT,
+) -> DataFrame:
+    """Label each customer session: events of one user, each at most ``gap`` after the one before.
+
+    Output: ``user_id, session_start, session_end, event_count, event_types, segment``.
+    Null is one user; events without a time are left out.
+
+    Events in one epoch-aligned bucket as wide as the gap always share a session,
+    so they are first counted per user and bucket.  Sessions are then chains of
+    buckets, and a heavy user costs a row per bucket, not per event.
+    """
+    width = duration_micros(gap)
+    user = F.col(user_col).alias("user_id")
+    buckets = df.where(F.col(time_col).isNotNull()).groupBy(user, bucket_start(time_col, width).alias("bucket")).agg(
+        F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count(F.lit(1)).alias("n"), F.collect_set(type_col).alias("types")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("bucket")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = buckets.withColumn("starts", F.coalesce(pause > F.lit(width), F.lit(True)).cast("int"))
+    chained = starts.withColumn("session", F.sum("starts").over(in_order))
+    sessions = chained.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("event_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("event_types"),
+    )
+    return sessions.drop("session").withColumn("segment", segment_of(F.col("event_types"), rules, default))
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Users per window and segment, from the output of ``segment_labels`` or ``segment_customers``."""
     return segments.groupBy("window_start", "window_end", "segment").agg(F.count(F.lit(1)).alias("users"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators.events import carts_not_bought, count_by, filter_event_types, sliding_window_counts_table, window_counts, window_revenue
-from shopstream.operators.segments import segment_counts, segment_customers, segment_labels
+from shopstream.operators.segments import segment_counts, segment_customers, segment_labels, segment_sessions
 from shopstream.sources.tables import shop_events
 
 WINDOW = "5 minutes"
@@ -88,3 +88,11 @@ __all__ = [
     "tumbling_window_counts",
     "user_event_counts",
 ]
+
+
+def customer_session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per customer session, so that a cart and its purchase count together across a window edge.
+
+    A session ends when a customer does nothing for more than five minutes.
+    """
+    return segment_sessions(shop_events(spark, data_dir).select("timestamp", "user_id", "event_type"))

@@ -78,3 +78,16 @@ WHERE event_type = 'cart' AND user_id IS NOT NULL AND product_id IS NOT NULL AND
                   AND p.product_id = c.product_id AND p."timestamp" >= c."timestamp")
 GROUP BY user_id, product_id
 """
+
+CUSTOMER_SESSION_SEGMENTS_SQL = """
+WITH timed AS (SELECT user_id, event_type, "timestamp" AS t,
+                      lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS before
+               FROM shop_events WHERE "timestamp" IS NOT NULL),
+numbered AS (SELECT *, sum((before IS NULL OR epoch_us(t) - epoch_us(before) > 300000000)::INT)
+                       OVER (PARTITION BY user_id ORDER BY t) AS session FROM timed)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS event_count,
+       coalesce(list_sort(list_distinct(list(event_type) FILTER (WHERE event_type IS NOT NULL))), []::VARCHAR[]) AS event_types,
+       CASE WHEN bool_or(event_type = 'purchase') THEN 'Buyer' WHEN bool_or(event_type = 'cart') THEN 'Cart abandoner'
+            WHEN bool_or(event_type = 'view') THEN 'Lurker' ELSE 'Unknown' END AS segment
+FROM numbered GROUP BY user_id, session
+"""

@@ -18,14 +18,19 @@ from shopstream.operators.segments import segment_customers
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA
 from shopstream.sinks import json_options
 from shopstream.streaming import runner
+from shopstream.streaming.first_rows import FirstRows, new_keys_beside_rows
 from shopstream.streaming.keyed_table import KeyedTable
 from shopstream.streaming.lateness import CountsAndLateRows, counts_beside_events
 from shopstream.streaming.report import BatchReport, read_report
+from shopstream.streaming.watermark import batch_watermark, watermark_column
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
 DELAY = "1 minute"
 
+#: Batches merged into a keyed table between compactions.
+COMPACT_EVERY = 100
+
 WINDOW_KEYS = ["window_start", "event_type"]
 SEGMENT_KEYS = ["window_start", "user_id"]
 
@@ -217,6 +222,50 @@ def batch_progress(events: DataFrame, work_dir: str, trigger: dict | None = None
     return report.select("batch_id", "arrival_ts", F.col("row_count").alias("input_rows"), "watermark", "late_rows")
 
 
+def first_deliveries(
+    events: DataFrame,
+    work_dir: str,
+    key: str = "event_seq",
+    order: tuple[str, ...] = ("arrival_ts", "file_name"),
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    name: str = "first_deliveries",
+) -> DataFrame:
+    """Append events to a table that holds each ``key`` once, by the row first in ``order``; copies are dropped however late they come.
+
+    Rows without an event time are events like any other.  A null key is one key.
+    """
+    spark = events.sparkSession
+    checkpoint, out = _paths(work_dir, name)
+    result = new_keys_beside_rows(events, key)
+    runner.drain(runner.start_stream(result, FirstRows(out, key, list(order)), checkpoint, "append", trigger, name, state_partitions))
+    return runner.read_batches(spark, out, events.schema).drop(runner.BATCH_ID)
+
+
+def closed_window_audit(
+    events: DataFrame, recorded: DataFrame, work_dir: str, by: str = "event_type", trigger: dict | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """What lateness cost each closed window: its count as the stream emitted it, and as ``recorded``, a table of the same events, gives it.
+
+    Returns ``window_start, window_end, <by>, streamed_count, table_count,
+    missed_count`` of the windows closed at the stream's last watermark.  A window
+    whose events all came too late was never emitted and has a streamed count of 0.
+    """
+    spark = events.sparkSession
+    name = "audited_counts"
+    streamed = windowed_counts(events, work_dir, "append", by=by, trigger=trigger, name=name, state_partitions=state_partitions)
+    checkpoint, out = _paths(work_dir, name)
+    closed_at = batch_watermark(spark, checkpoint, max(runner.written_batch_ids(spark, out), default=-1))
+    keys = ["window_start", "window_end", by]
+    # Both counts in one column each and one sum per key: null keys meet without a join.
+    none = F.lit(0).cast("bigint")
+    emitted = streamed.select(*keys, F.col("event_count").alias("streamed_count"), none.alias("table_count"))
+    counted = window_counts(recorded, by).select(*keys, none.alias("streamed_count"), F.col("event_count").alias("table_count"))
+    both = emitted.unionByName(counted).where(F.col("window_end") <= watermark_column(closed_at))
+    sums = both.groupBy(*keys).agg(F.sum("streamed_count").alias("streamed_count"), F.sum("table_count").alias("table_count"))
+    return sums.withColumn("missed_count", F.col("table_count") - F.col("streamed_count"))
+
+
 def upsert_segments(
     events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, state_partitions: int | None = None
 ) -> DataFrame:
@@ -235,7 +284,7 @@ def upsert_sliding_counts(events: DataFrame, work_dir: str, trigger: dict | None
 
 def _upsert(spark: SparkSession, result: DataFrame, work_dir: str, name: str, keys: list[str], trigger, state_partitions=None):
     checkpoint, out = _paths(work_dir, name)
-    table = KeyedTable(out, keys)
+    table = KeyedTable(out, keys, COMPACT_EVERY)
     query = runner.start_stream(result, table.merge_batch, checkpoint, "update", trigger, name, state_partitions)
     runner.drain(query)
     return table.read(spark, result.schema)

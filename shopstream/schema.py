@@ -26,6 +26,9 @@ SHOP_EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Events from producers that number them.
+SEQUENCED_EVENT_SCHEMA = T.StructType([T.StructField("event_seq", T.LongType(), True)] + SHOP_EVENT_SCHEMA.fields)
+
 # One physical line of a landing file, before parsing.
 RAW_LINE_SCHEMA = T.StructType(
     [

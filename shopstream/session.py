@@ -8,6 +8,7 @@ the job.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -44,27 +45,35 @@ def build_session(
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    """The folder named in ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(
+            "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach"
+        )
+    return root.rstrip("/") if root else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``, else from the SparkContext's
-    checkpoint folder.  If neither is set, a session in local mode gets a new
-    temporary folder; on a cluster this raises, as a machine-local folder would
-    not survive the loss of that machine.
+    As configured; if nothing is, a session in local mode gets a new temporary
+    folder.  On a cluster this raises, as a machine-local folder would not survive the
+    loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _configured_root(spark)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.split("[")[0] == "local":
         root = tempfile.mkdtemp(prefix="shopstream-")  # one machine does all the work, so any folder is shared
         spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise ValueError(
-            "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
     return root.rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """A folder that the next start of a job finds again: as configured, or in local mode ``checkpoint`` in the working directory."""
+    return _configured_root(spark) or os.path.abspath("checkpoint")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/shopstream/{name}-{uuid.uuid4().hex[:12]}"

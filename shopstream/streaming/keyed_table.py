@@ -4,9 +4,12 @@ Stored merge-on-read: each batch's rows go to their own delta folder,
 overwritten whole if the batch runs again, and readers take the newest row
 per key over the base and the deltas.  A merge therefore writes only the
 batch's rows, however large the table; ``compact`` folds the deltas into a
-new base when they pile up.  A base counts only once it is complete, and a
-retried compaction replaces an unfinished one.  Replaying a batch rewrites the same delta, so
-the table does not change.
+new base, by itself after every ``compact_every`` batches.  A base counts only
+once it is complete, and a retried compaction replaces an unfinished one.
+Replaying a batch rewrites the same delta, so the table does not change.
+
+What a compaction supersedes stays until the next one, for readers that are under
+way, and then goes, as far as this run has written it.
 """
 
 from __future__ import annotations
@@ -15,20 +18,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopstream.streaming.runner import BATCH_ID, last_row_per_key
+from shopstream.streaming.runner import BATCH_ID, last_row_per_key, remove_folder
 
 DELTAS = "deltas"
 BASE_PREFIX = "base-"
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+        self._deltas: dict[str, int] = {}
+        self._bases: dict[str, int] = {}
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch (a ``foreachBatch`` callback): its rows replace older rows of the same key."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/{DELTAS}/{BATCH_ID}={batch_id}")
+        folder = f"{self.path}/{DELTAS}/{BATCH_ID}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        self._deltas[folder] = batch_id
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            before = self._latest_base(batch.sparkSession)
+            self.compact(batch.sparkSession, batch.schema)
+            if before is not None:
+                self._remove_superseded(batch.sparkSession, before)
+
+    def _remove_superseded(self, spark: SparkSession, base: int) -> None:
+        """Remove deltas that ``base`` holds and bases before it, if written in this run."""
+        for written, last in ((self._deltas, base), (self._bases, base - 1)):
+            for folder in [f for f, covers in written.items() if covers <= last]:
+                remove_folder(spark, folder)
+                del written[folder]
 
     def _fs(self, spark):
         jpath = spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -73,5 +93,7 @@ class KeyedTable:
         top = versioned.agg(F.max(BATCH_ID)).first()[0]
         if top is None or top == self._latest_base(spark):
             return top
-        last_row_per_key(versioned, self.keys).drop(BATCH_ID).write.mode("overwrite").parquet(f"{self.path}/{BASE_PREFIX}{top}")
+        folder = f"{self.path}/{BASE_PREFIX}{top}"
+        last_row_per_key(versioned, self.keys).drop(BATCH_ID).write.mode("overwrite").parquet(folder)
+        self._bases[folder] = top
         return top

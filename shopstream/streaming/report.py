@@ -13,9 +13,9 @@ REPORT_SCHEMA = "batch_id bigint, arrival_ts timestamp, row_count bigint, waterm
 
 def store_facts(spark: SparkSession, path: str, batch_id: int, arrival_ts, row_count: int, watermark_ms: int | None, late_rows: int) -> None:
     """Write the report's row about one batch, in place of an earlier one."""
-    row = spark.createDataFrame([(arrival_ts, row_count, late_rows)], "arrival_ts timestamp, row_count bigint, late_rows bigint")
-    row = row.withColumn("watermark", watermark_column(watermark_ms))
-    row.coalesce(1).write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+    values = {"arrival_ts": F.lit(arrival_ts).cast("timestamp"), "row_count": F.lit(row_count).cast("bigint"), "late_rows": F.lit(late_rows).cast("bigint")}
+    row = spark.range(0, 1, 1, 1).select(*(value.alias(name) for name, value in values.items()), watermark_column(watermark_ms).alias("watermark"))
+    row.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

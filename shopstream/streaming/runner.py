@@ -23,14 +23,33 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_ID = "batch_id"
 
 
+#: Full results kept of a stream in complete mode: the last one counts, the others serve readers that are under way.
+KEPT_RESULTS = 10
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 class BatchFolders:
-    """``foreachBatch`` sink writing batch ``k`` to ``<path>/batch_id=<k>``."""
+    """``foreachBatch`` sink writing batch ``k`` to ``<path>/batch_id=<k>``.
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    With ``keep``, only the latest so many of the folders that this run has
+    written stay; each removed one has been superseded by all of them.
+    """
+
+    def __init__(self, path: str, keep: int | None = None):
+        self.path, self.keep = path.rstrip("/"), keep
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_ID}={batch_id}")
+        folder = f"{self.path}/{BATCH_ID}={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if folder not in self.written:
+            self.written.append(folder)
+        while self.keep and len(self.written) > self.keep:
+            remove_folder(batch.sparkSession, self.written.pop(0))
 
 
 @dataclass
@@ -105,8 +124,12 @@ def run_to_folders(
     query_name: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamRun:
-    """Run ``result`` until the available input is processed, one folder per batch under ``out_dir``."""
-    query = start_stream(result, BatchFolders(out_dir), checkpoint, output_mode, trigger, query_name, state_partitions)
+    """Run ``result`` until the available input is processed, one folder per batch under ``out_dir``.
+
+    In complete mode every batch supersedes the ones before, and old ones are removed.
+    """
+    sink = BatchFolders(out_dir, KEPT_RESULTS if output_mode == "complete" else None)
+    query = start_stream(result, sink, checkpoint, output_mode, trigger, query_name, state_partitions)
     drain(query)
     return StreamRun(query, out_dir, result.schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators.segments import segment_sessions
 from shopstream.plans import batch, batch_sql
 from tests.helpers import assert_same_rows
 
@@ -19,6 +20,7 @@ CASES = [
     ("customer_daily_segments", batch.customer_daily_segments, batch_sql.CUSTOMER_DAILY_SEGMENTS_SQL),
     ("segment_counts_per_window", batch.segment_counts_per_window, batch_sql.SEGMENT_COUNTS_PER_WINDOW_SQL),
     ("abandoned_carts", batch.abandoned_carts, batch_sql.ABANDONED_CARTS_SQL),
+    ("customer_session_segments", batch.customer_session_segments, batch_sql.CUSTOMER_SESSION_SEGMENTS_SQL),
 ]
 
 
@@ -49,3 +51,21 @@ def test_count_totals(spark, sf_mid):
     assert batch.user_event_counts(spark, sf_mid).groupBy().sum("event_count").first()[0] == total
     assert batch.tumbling_window_counts(spark, sf_mid).groupBy().sum("event_count").first()[0] == with_time
     assert batch.sliding_window_counts(spark, sf_mid).groupBy().sum("event_count").first()[0] == 5 * with_time
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    """Exactly five minutes keep a session together, one microsecond more parts it; null is one user."""
+    rows = [
+        ("u1", "cart", "10:04:59"), ("u1", "purchase", "10:09:59"), ("u1", "view", "10:14:59.000001"),
+        (None, "view", "10:00:00"), (None, None, "10:03:00"), (None, "view", "10:20:00"), ("u2", "view", None), ("u2", "other", "00:00:00"),
+    ]
+    events = spark.createDataFrame(rows, "user_id string, event_type string, t string")
+    events = events.withColumn("timestamp", F.to_timestamp(F.concat(F.lit("2024-01-01 "), "t")))
+    found = {(r.user_id, r.session_start.strftime("%H:%M")): (r.event_count, r.event_types, r.segment) for r in segment_sessions(events).collect()}
+    assert found == {
+        ("u1", "10:04"): (2, ["cart", "purchase"], "Buyer"),
+        ("u1", "10:14"): (1, ["view"], "Lurker"),
+        (None, "10:00"): (2, ["view"], "Lurker"),
+        (None, "10:20"): (1, ["view"], "Lurker"),
+        ("u2", "00:00"): (1, ["other"], "Unknown"),
+    }

@@ -28,3 +28,19 @@ def test_merge_replay_and_compact(spark):
     assert _rows(table, spark) == expected
     table.merge_batch(spark.createDataFrame([("10:00", None, "Cart abandoner")], SCHEMA), 2)
     assert _rows(table, spark) == sorted([("10:00", "u1", "Buyer"), ("10:00", None, "Cart abandoner"), ("10:05", "u2", "Lurker")], key=str)
+
+
+def test_long_run_keeps_few_folders(spark):
+    """Forty batches, compacted every four: the newest rows stay, and readers of the base before still find it."""
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "keyed", uuid.uuid4().hex[:10])
+    table = KeyedTable(path, ["window_start", "user_id"], compact_every=4)
+    for k in range(40):
+        table.merge_batch(spark.createDataFrame([(f"{k % 3}", "u1", f"label {k}"), (f"{k}", "u2", "once")], SCHEMA), k)
+        if k == 37:
+            reader = table.read(spark, spark.createDataFrame([], SCHEMA).schema)
+    rows = _rows(table, spark)
+    assert [r for r in rows if r[1] == "u1"] == [("0", "u1", "label 39"), ("1", "u1", "label 37"), ("2", "u1", "label 38")]
+    assert len(rows) == 3 + 40
+    folders = [name for _, names, _ in os.walk(path) for name in names]
+    assert len([f for f in folders if f.startswith("base-")]) == 2 and len([f for f in folders if f.startswith("batch_id=")]) <= 8
+    assert reader.count() == 3 + 38
