@@ -2,8 +2,8 @@
 
 Fixed patterns give e-mail addresses, IP addresses, payment cards and phone
 numbers; these always count.  Looser patterns give candidates: opaque strings,
-whatever follows a private field name, phone numbers without a country code,
-identity numbers, masked addresses.  No
+values that a private field name announces, phone numbers without a country code,
+bank accounts, identity numbers, masked addresses.  No
 labelled examples are needed for them: several labelers (known formats, a
 gazetteer of field names, the surrounding text, the look of the string) vote or
 abstain on each candidate, expectation-maximisation estimates from all votes how
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.storage import stored
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret", "local_phone", "id_number", "masked_email")
+KINDS = (*BASE_KINDS, "secret", "local_phone", "id_number", "masked_email", "iban")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,33 +41,59 @@ _CANDIDATES = {
     "secret": re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"),
     "local_phone": re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])"),
     "id_number": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
+    "iban": re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"),
     "masked_email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z0-9-]++)+"),
 }
-#: Least length of an opaque string that no field name announces, and of a key or token after its field name.
-MIN_SECRET, MIN_VALUE = 12, 6
-
-#: Field names that announce private values, and those that announce harmless ones.
-PRIVATE_FIELDS = frozenset("password passwd pwd passphrase token secret key apikey auth credential credentials bearer pin phone tel telephone mobile cell call fax contact ssn social security passport insurance mail email reach".split())
-HARMLESS_FIELDS = frozenset("isbn issn doi version commit revision checksum sha md5 hash build order article figure table page model part serial release id".split())
-#: Fields whose values people make up: any word or number may be one.
-FREE_FIELDS = frozenset("password passwd pwd passphrase pin credential credentials".split())
-_WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]{0,6}(?: is )?$")
-#: A private field name up to its value: after a colon or equals sign anything, else only what holds a digit and is no short number.
-_FIELD = re.compile(
-    rf"(?<![A-Za-z])({'|'.join(sorted(PRIVATE_FIELDS, key=len, reverse=True))})(?![A-Za-z])"
-    r"(?:[\"')\]]?[ \t]*[:=][ \t]*| (?:is )?(?=[^\s0-9]*[0-9])(?=\S{4}))", re.IGNORECASE,
+#: Least length of an opaque string that no field name announces.
+MIN_SECRET = 16
+
+#: Names in English, German, French and Spanish whose value is private whatever it is.
+SECRET_NAMES = (
+    "password passwd pwd passphrase passcode pin credential credentials passwort kennwort geheimzahl mot_de_passe contraseña "
+    "api_key access_key secret_key private_key auth_key client_secret access_token auth_token api_token session_token"
+).split()
+#: Everyday words that are field names only before a colon or equals sign, and only for values of a certain form.
+CODE_NAMES = "key token secret auth bearer schlüssel clé jeton clave".split()
+PHONE_NAMES = "phone telephone tel mobile cell call fax contact telefon handy mobil téléphone portable teléfono móvil celular contacto".split()
+NUMBER_NAMES = "ssn social_security passport insurance account iban ausweis reisepass konto kontonummer passeport compte pasaporte cuenta dni".split()
+#: Names of harmless strings, and words that say something about a password instead of giving it.
+HARMLESS_NAMES = frozenset("isbn issn doi version commit revision checksum sha md5 hash build order article figure table page model part serial release id".split())
+STATE_WORDS = frozenset(
+    "required optional protected reset needed missing invalid incorrect wrong expired changed forgotten hidden empty none null true false yes no "
+    "erforderlich notwendig optional falsch abgelaufen vergessen geändert requis obligatoire facultatif incorrect expiré oublié "
+    "requerido requerida obligatorio obligatoria opcional incorrecta caducada olvidada not the a an your my to of for is must should".split()
 )
+
+
+def _names(names: list[str]) -> str:
+    """A pattern for the names as whole words; an underscore stands for a space, a hyphen or nothing, too."""
+    return "|".join(sorted((name.replace("_", "[ _-]?") for name in names), key=len, reverse=True))
+
+
+#: What stands right before a colon or equals sign, and a password told in a sentence.
+_NAME_BEFORE_SIGN = re.compile(
+    rf"(?<![^\W\d_])(?:(?P<secret>{_names(SECRET_NAMES)})|(?P<code>{_names(CODE_NAMES)})|(?P<phone>{_names(PHONE_NAMES)})|(?P<number>{_names(NUMBER_NAMES)}))"
+    r"[\"')\]]?[ \t]*\Z", re.IGNORECASE,
+)
+_SIGN = re.compile(r"[:=][ \t]*")
+_TOLD = re.compile(rf"\b(?:my|our|your|his|her|their|mein|unser|dein|ihr|mon|notre|votre|mi|nuestra|tu|su) (?:{_names(SECRET_NAMES)}) (?:is|ist|lautet|est|es) ", re.IGNORECASE)
 #: A value: what stands in quotes, or all up to white space, a tag or the next field; a passphrase goes on to the end of its clause.
 _QUOTED = re.compile(r"""(["'])([^\n]+?)\1(?![A-Za-z0-9])""")
 _VALUE = re.compile(r"""(?:(?!</?[A-Za-z]|[&,;][A-Za-z_]+[=:]|["'](?:[\s,;)}\]]|$))\S)+""")
 _PHRASE = re.compile(r"""[^\n.,;<>"]+""")
+#: Forms that values of everyday names must have: letters and digits mixed, a phone number that is no span of years, a long number.
+_FORMS = {
+    "code": re.compile(r"(?=[^0-9\s]*[0-9])(?=[^A-Za-z\s]*[A-Za-z])(?:[A-Za-z0-9]{8,}(?![A-Za-z0-9_+/.-])|[A-Za-z0-9_+/=.-]{16,})"),
+    "phone": re.compile(r"(?!(?:19|20)[0-9]{2} ?[-/] ?(?:19|20)[0-9]{2}(?![0-9]))\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
+    "number": re.compile(r"[A-Z]{0,3}[0-9](?:[ .-]?[A-Z0-9]){5,33}(?![A-Za-z0-9])"),
+}
 _KNOWN_FORMAT = re.compile(r"A[KS]IA[A-Z0-9]{16}|gh[pousr][A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|eyJ[A-Za-z0-9]+")
+_WORD_BEFORE = re.compile(r"([A-Za-z]+)[^A-Za-z]{0,6}\Z")
 _SWITCH = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 LABELERS = ("format", "gazetteer", "context", "look")
 
-#: How likely the votes -, 0 and + are held to be beforehand, for harmless and for private candidates.
-#: It weighs as much as all candidates together, so that labelers which mostly agree keep their meaning.
-VOTE_PRIOR = ((0.45, 0.5, 0.05), (0.05, 0.5, 0.45))
+#: How often votes are held to be right beforehand, and how many votes that weighs.
+PRIOR_RIGHT, PRIOR_WEIGHT = 0.9, 10
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -100,58 +126,74 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return spans
 
 
-def _votes(text: str, start: int, end: int, kind: str) -> str:
+def _is_iban(match: str) -> bool:
+    digits = match.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in digits[4:] + digits[:4])) % 97 == 1
+
+
+def _votes(text: str, start: int, end: int, kind: str, announced: bool) -> str:
     """One character per labeler: + for private, - for harmless, 0 for no opinion."""
-    value, before = text[start:end], text[max(0, start - 40) : start]
-    word = _WORD_BEFORE.search(before)
-    name = word[1].lower() if word else ""
-    switches = len(_SWITCH.findall(value))
-    # A plain word is a candidate only for the field name and the sign before it, so these say little more about it.
-    plain = kind == "secret" and (len(value) < MIN_VALUE or not _DIGIT.search(value))
+    value = text[start:end]
+    digits = [c for c in value if c.isdigit()]
     if kind == "secret":
-        form = "+" if _KNOWN_FORMAT.fullmatch(value) or name in FREE_FIELDS else "-" if plain else "0"
-        look = "+" if switches >= 4 else "-" if switches <= 1 else "0"
+        switches = len(_SWITCH.findall(value))
+        form = "+" if _KNOWN_FORMAT.fullmatch(value) else "0"
+        look = "+" if switches >= 4 else "-" if switches <= 1 and not announced else "0"
     else:
-        digits = [c for c in value if c.isdigit()]
-        form = "0" if kind == "masked_email" else "-" if digits[0] in "01" and kind == "local_phone" or digits[:3] in (["0"] * 3, ["6"] * 3) else "+"
+        invalid = digits[:1] in (["0"], ["1"]) if kind == "local_phone" else kind == "id_number" and digits[:3] in (["0"] * 3, ["6"] * 3)
+        form = "0" if kind == "masked_email" else "-" if invalid else "+"
         look = "-" if digits and len(set(digits)) <= 2 else "+"
-    announced = name in FREE_FIELDS or name in PRIVATE_FIELDS and not plain  # "key: patience" is ordinary prose
-    field = "+" if announced else "-" if name in HARMLESS_FIELDS else "0"
-    near = before[-1:] + text[end : end + 1]
-    around = "-" if "/" in near or "_" in near or "." in before[-1:] else "+" if not plain and before.rstrip(" \"'")[-1:] in ("=", ":") else "0"
-    return form + field + around + look
+    near = text[max(0, start - 1) : start] + text[end : end + 1]
+    around = "+" if announced else "-" if "/" in near or "_" in near or near[:1] == "." else "0"
+    return form + ("+" if announced else "0") + around + look
+
+
+def _announced_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the values that a private field name announces."""
+    found = [(told.end(), "secret", told[0]) for told in _TOLD.finditer(text)]
+    for sign in _SIGN.finditer(text):
+        before = text[max(0, sign.start() - 40) : sign.start()]
+        if name := _NAME_BEFORE_SIGN.search(before):
+            found.append((sign.end(), name.lastgroup, name[0]))
+    for start, form, name in found:
+        if quoted := _QUOTED.match(text, start):
+            start, end = quoted.span(2)
+        else:
+            value = (_PHRASE if "passphrase" in name.lower() else _VALUE).match(text, start)
+            end = start + len(value[0].rstrip(" \t\r.,;:)]}")) if value else start
+        if form != "secret":
+            value = _FORMS[form].match(text, start)
+            end = value.end() if value else start
+        elif text[start:end].lower() in STATE_WORDS:
+            continue
+        if end > start:
+            yield start, end
 
 
-def _field_values(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of the value after every private field name."""
-    for field in _FIELD.finditer(text):
-        start = field.end()
-        if quoted := _QUOTED.match(text, start):
-            yield quoted.span(2)
-        elif value := (_PHRASE if field[1].lower() == "passphrase" else _VALUE).match(text, start):
-            end = start + len(value[0].rstrip(" \t\r.,;:)]}"))
-            if end > start:
-                yield start, end
+def _is_harmless(text: str, start: int, end: int) -> bool:
+    """Whether the word before names something harmless; a provider's own key format is private all the same."""
+    word = _WORD_BEFORE.search(text[max(0, start - 40) : start])
+    return bool(word) and word[1].lower() in HARMLESS_NAMES and text[start : start + 4] not in ("AKIA", "ASIA")
 
 
 def candidate_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and features (kind, votes, length class) of spans that may be private, outside those taken."""
-    found = [(*span, "secret") for span in _field_values(text)]
+    found = [(*span, "secret", True) for span in _announced_values(text)]
     if _DIGIT.search(text) or "at)" in text or "at]" in text:
         found += [
-            (*m.span(), kind)
+            (*m.span(), kind, False)
             for kind, pattern in _CANDIDATES.items()
             for m in pattern.finditer(text)
-            if kind != "secret" or len(m[0]) >= MIN_SECRET and not m[0].isdigit()
+            if not (kind == "secret" and (len(m[0]) < MIN_SECRET or m[0].isdigit() or _is_harmless(text, *m.span())) or kind == "iban" and not _is_iban(m[0]))
         ]
     result, free = [], 0
     covered = sorted((start, end) for start, end, _ in taken)
     at = 0
-    for start, end, kind in sorted(found, key=lambda s: (s[0], -s[1], s[2] == "secret")):
+    for start, end, kind, announced in sorted(found, key=lambda s: (s[0], -s[1], s[2] == "secret")):
         while at < len(covered) and covered[at][1] <= start:
             at += 1
         if start >= free and not (at < len(covered) and covered[at][0] < end):
-            result.append((start, end, kind, f"{kind}|{_votes(text, start, end, kind)}|{min(6, (end - start) // 8)}"))
+            result.append((start, end, kind, f"{kind}|{_votes(text, start, end, kind, announced)}|{min(6, (end - start) // 8)}"))
             free = end
     return result
 
@@ -182,20 +224,23 @@ def label_reliability(votes: np.ndarray, counts: np.ndarray, steps: int = 50) ->
 
     ``votes`` holds 1, -1 or 0 for every combination and labeler, ``counts`` how
     often each combination occurs.  Returns the probability that a candidate
-    with that combination is private, and for every labeler, truth (harmless,
-    private) and vote (-1, 0, 1) how likely the vote is.
+    with that combination is private, and for every labeler and truth (harmless,
+    private) how often its votes are right.
+
+    A labeler that abstains says nothing about the truth.  None is held to be wrong
+    more often than right: that would only swap the meaning of the two truths.
     """
     private = 1 / (1 + np.exp(-2.0 * votes.sum(axis=1)))
-    shape = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
-    chance = np.zeros((votes.shape[1], 2, 3))
+    minus, plus = (votes == -1).astype(float), (votes == 1).astype(float)
     for _ in range(steps):
-        weight = np.stack([counts * (1 - private), counts * private])
-        chance = np.einsum("tc,clv->ltv", weight, shape) + counts.sum() * np.array(VOTE_PRIOR)
-        chance /= chance.sum(axis=2, keepdims=True)
-        prior = np.log((weight.sum(axis=1) + 1) / (counts.sum() + 2))
-        belief = prior[:, None] + np.einsum("ltv,clv->tc", np.log(chance), shape)
-        private = 1 / (1 + np.exp(np.clip(belief[0] - belief[1], -500, 500)))
-    return private, chance
+        harmless_weight, private_weight = counts * (1 - private), counts * private
+        agreed = np.stack([harmless_weight @ minus, private_weight @ plus]) + PRIOR_WEIGHT * PRIOR_RIGHT
+        voted = np.stack([harmless_weight @ (minus + plus), private_weight @ (minus + plus)]) + PRIOR_WEIGHT
+        right = np.clip(agreed / voted, 0.5, 1 - 1e-6)
+        odds = np.log((private_weight.sum() + 1) / (harmless_weight.sum() + 1))
+        odds = odds + plus @ np.log(right[1] / (1 - right[0])) + minus @ np.log((1 - right[1]) / right[0])
+        private = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+    return private, right.T
 
 
 def _indicators(features: list[str]) -> np.ndarray:

@@ -56,7 +56,8 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and secrets in every document: counts and digest of the fixed kinds, and all spans."""
     found = private_spans(_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["features"].isNull())
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
     return found.select(F.col("key").alias("doc_id"), *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
 
 
