@@ -2,9 +2,11 @@
 
 The documents of each source are shuffled (by a hash of their key) and repeated
 for as many epochs as allowed.  A document's virtual finish time is the number
-of words its source has sent up to and including it, divided by the source's
+of words its source has sent up to the document's middle, divided by the source's
 target.  Taking documents of all sources in order of finish time until the
 budget is spent gives every source its share at any point of the sequence.
+Documents are taken whole, so a source misses its target by at most half a document
+or so.
 
 Running sums and the order are built from bucket totals, so neither a source
 with most of the rows nor the whole corpus passes through one task.
@@ -74,7 +76,9 @@ def _cut(ranked: DataFrame, budget: int, max_repeats: int) -> float:
 
 
 def _finish_times(max_repeats: int) -> Column:
-    return F.array(*(F.try_divide(F.col("sent") + e * F.col("source_size"), "target") for e in range(max_repeats)))
+    """When each repeat of a document is sent up to its middle, so that one across the cut is taken if most of it lies before."""
+    middle = F.col("sent") - F.col("size") / 2
+    return F.array(*(F.try_divide(middle + e * F.col("source_size"), "target") for e in range(max_repeats)))
 
 
 def fair_mix(
@@ -125,6 +129,6 @@ def mixed(documents: DataFrame, key_col: str = "doc_id", **options) -> DataFrame
 
     A key names one document: rows that repeat it are taken equally often.
     """
-    mix = fair_mix(documents, key_col, **options).groupBy(F.col("key").alias("_mix_key")).agg(F.max("copies").alias("_copies"))
-    taken = documents.join(mix.filter("_copies > 0"), F.col(key_col).eqNullSafe(F.col("_mix_key")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_mix_key", "_copies", "_copy")
+    mix = fair_mix(documents, key_col, **options).groupBy("key").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    taken = documents.alias("d").join(mix.alias("m"), F.col(f"d.{key_col}").eqNullSafe(F.col("m.key")))
+    return taken.select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int")))).select("row.*")

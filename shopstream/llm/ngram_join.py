@@ -239,6 +239,7 @@ def one_of_each(documents: DataFrame, key_col: str = "doc_id", text_col: str = "
     a key cannot be told apart and all stay.
     """
     classes = near_duplicates(documents, key_col, text_col, threshold)
-    extra = classes.filter(F.col("key") != F.col("class_id")).select(F.col("key").cast("string").alias("_key")).distinct()
+    extra = classes.filter(F.col("key") != F.col("class_id")).select(F.col("key").cast("string").alias("own")).distinct()
     own = F.coalesce(F.col(key_col).cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
-    return documents.withColumn("_key", own).join(extra, "_key", "left_anti").dropDuplicates(["_key"]).drop("_key")
+    rows = documents.select(F.struct("*").alias("row"), own.alias("own"))
+    return rows.join(extra, "own", "left_anti").dropDuplicates(["own"]).select("row.*")

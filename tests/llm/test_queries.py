@@ -114,3 +114,31 @@ def test_archived_pages(spark, odd_dir):
         row = found[key]
         assert (row.payload_bytes, row.payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         assert (row.record_type, row.refers_to) == expected
+
+
+def test_every_source_comes_near_its_target(spark, odd_dir, texts):
+    """Weights 1, 2, 3 in turn share all words; no source gives more than three times its own."""
+    source_of = {r.doc_id: r.source for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "source").collect()}
+    size = {key: len(re.findall(r"[^\x20\x09-\x0D]+", text)) for key, text in texts.items()}
+    own = collections.Counter()
+    for key, words in size.items():
+        own[source_of[key]] += words
+    sources = sorted(own, key=lambda s: (s is None, s))
+    weight = {s: 1 + i % 3 for i, s in enumerate(sources)}
+    target, left, open_sources = {}, sum(own.values()), set(sources)
+    while open_sources:
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if weight[s] * level > 3 * own[s]}
+        for s in full or open_sources:
+            target[s] = 3 * own[s] if full else weight[s] * level
+        left -= sum(target[s] for s in full)
+        open_sources = open_sources - full if full else set()
+
+    found, taken = _rows(queries.fair_queue_mix(spark, odd_dir)), collections.Counter()
+    assert found.keys() == texts.keys()
+    for key, row in found.items():
+        assert (row["size"], row.source_size) == (size[key], own[source_of[key]]) and abs(row.target - target[source_of[key]]) < 1e-6
+        assert row.taken in (0, size[key], 2 * size[key], 3 * size[key])
+        taken[source_of[key]] += row.taken
+    largest = {s: max(size[k] for k in size if source_of[k] == s) for s in sources}
+    assert all(abs(taken[s] - target[s]) <= 0.5 * largest[s] + 0.01 * target[s] for s in sources)
