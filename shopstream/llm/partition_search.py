@@ -64,7 +64,7 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
         part = vectors[start : start + rows]
         distance = squares[None, :] - 2 * part @ vectors.T
         distance[np.arange(len(part)), start + np.arange(len(part))] = np.inf
-        found.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours])
+        found.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours].copy())  # not a view that holds the slice
     return np.concatenate(found)
 
 
