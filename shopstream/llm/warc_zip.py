@@ -31,6 +31,8 @@ from shopstream.llm.storage import stored
 
 RECORDS, INDEX = "records.warc.gz", "index.jsonl"
 ARCHIVE_BYTES = 1 << 30
+#: Bytes of records that a task reads.
+READ_BYTES = 8 << 20
 _END, _END64, _LOCATOR, _ENTRY, _LOCAL = b"PK\x05\x06", b"PK\x06\x06", b"PK\x06\x07", b"PK\x01\x02", b"PK\x03\x04"
 
 
@@ -122,7 +124,8 @@ def write_archives(
     Among pages with equal payloads of at least ``revisit_bytes`` the one with
     the largest key is a response and the others revisit it.  Null html is an
     empty payload.  A retried task writes new files; those of the lost attempt
-    are not in the result, which is what readers go by.
+    are not in the result, which is what readers go by.  Repeated rows have a
+    record each, and without pages there are no archives.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(key_col).alias("key"), F.col(url_col).alias("url"), html.cast("binary").alias("payload"), F.sha1(html).alias("sha1"))
@@ -199,9 +202,15 @@ def read_records(archives: DataFrame) -> DataFrame:
     """Every record of the archives whose paths ``archives`` lists.
 
     Digest and length of a response are those of the payload as read; of a
-    revisit, those its header states for the payload it leaves out.
+    revisit, those its header states for the payload it leaves out.  Repeated paths
+    give their records again; without archives there are no rows.
+
+    Each task reads about READ_BYTES of an archive.  Their number is given, as the
+    rows that say where the records lie are too small for Spark to judge by.
     """
-    ranges = record_ranges(archives).repartition("archive", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("archive", "offset")
+    ranges = record_ranges(archives).withColumn("piece", F.floor(F.col("offset") / READ_BYTES))
+    tasks = ranges.groupBy("archive").agg(F.max("piece").alias("last")).agg(F.sum(F.col("last") + 1)).first()[0] or 1
+    ranges = ranges.repartition(tasks, "archive", "piece").sortWithinPartitions("archive", "offset").drop("piece")
     names = ["record_id", "record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes", "payload"]
     kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
 
