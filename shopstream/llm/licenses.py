@@ -30,7 +30,7 @@ BASE_PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "genera
 LICENSES = {
     "0bsd": ("(?:zero clause|0 clause) bsd", "0bsd"),
     "afl": ("academic free", "afl [0-9] [0-9]"),
-    "agpl": ("(?:gnu )?affero general public", "agpl [0-9] [0-9](?: only| or later)?"),
+    "agpl": ("(?:gnu )?affero general public", "agpl ?v?3(?: 0)?(?: only| or later)?"),
     "apache": ("apache", "apache"),
     "apache-1.1": ("apache software", "apache 1 [01]"),
     "apache-2.0": ("apache(?: license)?(?: version)? 2 0", "apache 2 0"),
@@ -41,9 +41,12 @@ LICENSES = {
     "bsd-2-clause": ("(?:simplified|freebsd|2 clause|two clause) bsd", "bsd 2 clause"),
     "bsd-3-clause": ("(?:new|modified|revised|3 clause|three clause) bsd", "bsd 3 clause"),
     "bsl": ("boost software", "bsl 1 0"),
-    "cc-by": ("creative commons attribution(?: [0-9] [0-9])?(?: international| unported)?", "cc by [0-9] [0-9]"),
-    "cc-by-nc": ("creative commons attribution non ?commercial", "cc by nc [0-9] [0-9]"),
-    "cc-by-sa": ("creative commons attribution share ?alike", "cc by sa [0-9] [0-9]"),
+    "cc-by": ("creative commons attribution(?: [0-9] [0-9])?(?: international| unported)?", "cc by(?: [0-9] [0-9])?"),
+    "cc-by-nc": ("creative commons attribution non ?commercial", "cc by nc(?: [0-9] [0-9])?"),
+    "cc-by-nc-nd": ("creative commons attribution non ?commercial no ?deriv(?:atives|s|ative works)", "cc by nc nd(?: [0-9] [0-9])?"),
+    "cc-by-nc-sa": ("creative commons attribution non ?commercial share ?alike", "cc by nc sa(?: [0-9] [0-9])?"),
+    "cc-by-nd": ("creative commons attribution no ?deriv(?:atives|s|ative works)", "cc by nd(?: [0-9] [0-9])?"),
+    "cc-by-sa": ("creative commons attribution share ?alike", "cc by sa(?: [0-9] [0-9])?"),
     "cc0": ("creative commons zero", "cc0(?: 1 0)?"),
     "cddl": ("common development and distribution", "cddl 1 [01]"),
     "cecill": ("cecill(?: [abc])?", "cecill [0-9] [0-9]"),
@@ -52,13 +55,13 @@ LICENSES = {
     "eupl": ("european union public", "eupl 1 [0-2]"),
     "gfdl": ("(?:gnu )?free documentation", "gfdl 1 [0-3]"),
     "gpl": ("(?:gnu )?general public", "(?:gnu )?gpl"),
-    "gpl-2.0": ("gnu general public license(?: as published by the free software foundation)?(?: either)? version 2(?: of the)?", "gpl 2 0(?: only| or later)?"),
-    "gpl-3.0": ("gnu general public license(?: as published by the free software foundation)?(?: either)? version 3(?: of the)?", "gpl 3 0(?: only| or later)?"),
+    "gpl-2.0": ("gnu general public license(?: as published by the free software foundation)?(?: either)? version 2(?: of the)?", "gpl ?v?2(?: 0)?(?: only| or later)?"),
+    "gpl-3.0": ("gnu general public license(?: as published by the free software foundation)?(?: either)? version 3(?: of the)?", "gpl ?v?3(?: 0)?(?: only| or later)?"),
     "isc": ("isc", "isc"),
-    "lgpl": ("(?:gnu )?lesser general public", "lgpl [23] [01](?: only| or later)?"),
+    "lgpl": ("(?:gnu )?lesser general public", "lgpl(?: ?v?[23])?(?: [01])?(?: only| or later)?"),
     "lppl": ("latex project public", "lppl 1 [0-3]"),
     "mit": ("mit", "mit"),
-    "mpl": ("mozilla public", "mpl [12] [01]"),
+    "mpl": ("mozilla public", "mpl ?v?[12](?: [01])?"),
     "ms-pl": ("microsoft public", "ms pl"),
     "ms-rl": ("microsoft reciprocal", "ms rl"),
     "ncsa": ("university of illinois(?: ncsa)? open source", "ncsa"),
@@ -96,6 +99,21 @@ NOTICES = (
     ("all-rights-reserved", 2, "all rights reserved"),
     ("mit", 3, "permission is hereby granted free of charge to any person obtaining a copy"),
     ("bsd", 3, "redistribution and use in source and binary forms with or without modification are permitted"),
+    # Opening or telling words of licences that do not name themselves.
+    ("isc", 3, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", 3, "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("bsl", 3, "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("unlicense", 4, "this is free and unencumbered software released into the public domain"),
+    ("0bsd", 4, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("gpl", 3, "this program is free software you can redistribute it and or modify it"),
+    ("lgpl", 3, "this library is free software you can redistribute it and or modify it"),
+    ("wtfpl", 3, "you just do what the fuck you want to"),
+    ("beerware", 3, "you can buy me a beer in return"),
+    ("cc0", 3, "waived all copyright and related or neighboring rights"),
+    ("ofl", 3, "the font software may be modified altered or added to"),
+    ("postgresql", 3, "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("artistic", 3, "the intent of this document is to state the conditions under which a package may be copied"),
+    ("proprietary", 3, "unauthori[sz]ed copying of this (?:file|software|document)"),
 )
 
 #: Confidence of a detection by its priority.
