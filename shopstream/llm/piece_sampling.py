@@ -10,7 +10,9 @@ best state is expanded first.  Expanding one fixes its best segmentation and
 leaves a new state for every place where another may depart from it.
 
 No piece crosses the start of a word, so masses are computed once per distinct
-word and the search runs over whole texts of any length.  The noise depends only
+word and the search runs over whole texts of any length.  Texts without spaces
+are one long word: its stretches are computed side by side, each with what the
+next one gave before, until nothing changes.  The noise depends only
 on the text's key and the place in the text: however documents are partitioned,
 they get the same samples.
 """
@@ -33,6 +35,12 @@ from shopstream.llm.words import TextSlice, mix64, text_slices
 
 SAMPLES = 2
 SLICE_BYTES = 1 << 19
+#: Longer words are worked on in stretches of about this many bytes, side by side.  Longer than any piece.
+STRETCH_BYTES = 512
+#: Stretches are worked on again while what they lead to still changes by more than this.
+SETTLED = 1e-9
+#: Words with more pieces than this are walked by looking up the choice made in advance for every place.
+STEPS = 64
 #: Flattens the weights that are made from merge ranks, which say nothing on how the first merges compare.
 RANK_OFFSET = 100.0
 #: Smoothing: segmentations are drawn by their probability to this power.  At 1 nearly every sample is the likeliest one.
@@ -174,7 +182,9 @@ class _Lattice:
         source, size = np.concatenate([*source[::-1], missing]), np.concatenate([*size[::-1], np.ones(len(missing), np.int64)])
         piece = np.concatenate([*piece[::-1], trie.byte_ids[text[missing]]])
 
-        left = end[source] - source
+        self.end = end
+        stretch_end, stretch_start = self._stretches(whole, end)
+        left = stretch_end[source] - source
         order = np.argsort(left * (len(text) + 1) + source, kind="stable")
         self.source, self.size, self.piece, left = source[order], size[order].astype(np.int32), piece[order], left[order]
         target = self.source + self.size
@@ -182,24 +192,54 @@ class _Lattice:
         log = trie.weights[self.piece]
         opens = np.flatnonzero(np.diff(self.source, prepend=-1))
         closes = np.append(opens[1:], len(log))
-        steps = np.searchsorted(left[opens], np.arange(1, int(left[-1]) + 2)) if len(left) else []
-        mass = np.zeros(len(text) + 1)  # its last entry, for the end of a word, stays 0
-        for a, b in zip(steps[:-1], steps[1:]):
-            if a == b:
-                continue
-            edges = slice(opens[a], closes[b - 1])
-            values = log[edges] + mass[self.target[edges]]
-            starts = opens[a:b] - opens[a]
-            top = np.maximum.reduceat(values, starts)
-            counts = closes[a:b] - opens[a:b]
-            sums = top + np.log(np.add.reduceat(np.exp(values - np.repeat(top, counts)), starts))
-            mass[self.source[opens[a:b]]] = sums
-            log[edges] = values - np.repeat(sums, counts)
+
+        # Places beyond a stretch get entries of their own after those of the text, relative to where the next stretch begins.
+        crossing = np.flatnonzero((self.target >= 0) & (self.target >= stretch_end[self.source]))
+        beyond, slot = np.unique(self.target[crossing], return_inverse=True)
+        leads_to = self.target.copy()
+        leads_to[crossing] = len(text) + slot
+        mass = np.zeros(len(text) + len(beyond) + 1)  # its last entry, for the end of a word, stays 0
+        rows = np.arange(len(opens))
+        while len(rows):
+            self._add_masses(mass, log, leads_to, left, opens[rows], closes[rows])
+            now = mass[beyond] - mass[stretch_start[beyond]]
+            changed = np.abs(now - mass[len(text) : -1]) > SETTLED
+            mass[len(text) + np.flatnonzero(changed)] = now[changed]
+            again = np.zeros(len(text) + 1, dtype=bool)
+            again[stretch_end[self.source[crossing[changed[slot]]]]] = True
+            rows = np.flatnonzero(again[stretch_end[self.source[opens]]])
+        log = (log + mass[leads_to]) - mass[self.source]  # exactly 0 where nothing else fits
         self.log = np.minimum(log, 0.0)
         self.total = np.cumsum(np.exp(self.log))
         self.first, self.last = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
         self.first[self.source[opens]], self.last[self.source[opens]] = opens, closes
 
+    @staticmethod
+    def _stretches(whole: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every place the end of its stretch, and where its stretch begins.  Stretches begin with a character."""
+        place = np.arange(len(end))
+        word = np.diff(end, prepend=-1) != 0
+        start = np.maximum.accumulate(np.where(word, place, 0))
+        number = (place - start) // STRETCH_BYTES
+        number = number[np.maximum.accumulate(np.where(whole, place, 0))]  # no character is parted
+        begins = np.flatnonzero(word | (np.diff(number, prepend=-1) != 0))
+        lengths = np.diff(np.append(begins, len(end)))
+        return np.repeat(begins + lengths, lengths), np.repeat(begins, lengths)
+
+    def _add_masses(self, mass: np.ndarray, log: np.ndarray, leads_to: np.ndarray, left: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> None:
+        """Sums up what leaves each place, from the ends of the stretches backwards; place i has the edges from opens[i] to closes[i]."""
+        counts = closes - opens
+        edges = ranges(opens, counts)
+        log, leads_to, bounds = log[edges], leads_to[edges], np.concatenate([[0], np.cumsum(counts)])
+        source = self.source[opens]
+        steps = np.flatnonzero(np.diff(left[opens], prepend=-1, append=-1))
+        for a, b in zip(steps[:-1], steps[1:]):
+            part = slice(bounds[a], bounds[b])
+            values = log[part] + mass[leads_to[part]]
+            starts = bounds[a:b] - bounds[a]
+            top = np.maximum.reduceat(values, starts)
+            mass[source[a:b]] = top + np.log(np.add.reduceat(np.exp(values - np.repeat(top, counts[a:b])), starts))
+
     def draw(self, place: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """An edge leaving each place, by its probability."""
         edge, last = self.first[place], self.last[place] - 1
@@ -216,17 +256,36 @@ class _Lattice:
         """Random edges from each place to the end of its word, one word after the other, and how many each took."""
         counts, steps = np.zeros(len(place), np.int64), []
         rows = np.arange(len(place))
-        while len(rows):
+        while len(rows) and len(steps) < STEPS:
             edge = self.draw(place, _uniform(seed + at.astype(np.uint64) * _PLACE))
             steps.append((rows, edge))
             counts[rows] += 1
             on = self.target[edge] >= 0
             rows, place, at, seed = rows[on], self.target[edge][on], (at + self.size[edge])[on], seed[on]
+        long_rows, paths = rows, self._long_paths(place, at, seed)
+        counts[long_rows] += np.array([len(path) for path in paths], np.int64)
         edges, start = np.empty(int(counts.sum()), np.int64), np.cumsum(counts) - counts
         for step, (rows, edge) in enumerate(steps):
             edges[start[rows] + step] = edge
+        for row, path in zip(long_rows, paths):
+            edges[start[row] + STEPS : start[row] + counts[row]] = path
         return edges, counts
 
+    def _long_paths(self, place: np.ndarray, at: np.ndarray, seed: np.ndarray) -> list[np.ndarray]:
+        """The edges that ``walk`` takes from each place on.  Chance depends on the place alone, so all places choose at once."""
+        paths = []
+        for here, position, own in zip(place, at, seed):
+            places = np.arange(here, self.end[here])
+            edge = np.full(len(places), -1)
+            used = np.flatnonzero(self.last[places] > self.first[places])
+            edge[used] = self.draw(places[used], _uniform(own + (position + used).astype(np.uint64) * _PLACE))
+            following, path, i = (np.arange(len(places)) + self.size[edge]).tolist(), [], 0
+            while i < len(places):
+                path.append(i)
+                i = following[i]
+            paths.append(edge[path])
+        return paths
+
 
 _PLACE, _ROUND, _NOISE = np.uint64(0x9E3779B97F4A7C15), 0xD1B54A32D192ED03, np.uint64(0x8CB92BA72F3D8DD7)
 
