@@ -66,13 +66,19 @@ def assign_shards(documents: DataFrame, shards: int = 8, key_col: str = "doc_id"
     rows = rows.withColumn("unit", cell.cast("long") * (PIECES + 1) + piece)
     units = stored(rows.groupBy("unit").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-units")
 
-    summary = units.orderBy("unit").select("unit", "bytes").collect()
+    summary = units.orderBy("unit").select("unit", "bytes", "n").collect()
     cuts = [summary[i]["unit"] for i in smallest_capacity_cuts([r["bytes"] for r in summary], shards) if i < len(summary)]
     shard = sum((F.when(F.col("unit") >= c, 1).otherwise(0) for c in cuts), F.lit(0)).cast("int")
-    before = F.sum("n").over(Window.partitionBy("shard").orderBy("unit")) - F.col("n")
-    places = units.withColumn("shard", shard).withColumn("before", before).select("unit", "shard", "before")
-    in_unit = F.row_number().over(Window.partitionBy("unit").orderBy("key", "group")) - 1
-    # At most ORDER_CELLS units and PIECES more for each of fewer than ``shards`` large groups.
-    return rows.withColumn("in_unit", in_unit).join(F.broadcast(places), "unit").select(
-        "key", "size", "text_crc32", "shard", (F.col("before") + F.col("in_unit")).alias("slot")
+
+    # A unit is numbered in parts, the more the larger its share of all rows: PIECES parts for all units together, and one more for each.
+    total_rows = max(sum(r["n"] for r in summary), 1)
+    parts = units.select("unit", (F.floor(F.col("n") * PIECES / total_rows) + 1).alias("parts"))
+    rows = rows.join(F.broadcast(parts), "unit").withColumn("part", F.pmod(F.xxhash64("key", F.lit("part")), "parts")).drop("parts")
+    sizes = rows.groupBy("unit", "part").agg(F.count("*").alias("n")).withColumn("shard", shard)
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("unit", "part")) - F.col("n")
+    places = sizes.select("unit", "part", "shard", before.alias("before"))
+    in_part = F.row_number().over(Window.partitionBy("unit", "part").orderBy("key", "group")) - 1
+    # At most ORDER_CELLS units and PIECES more for each of fewer than ``shards`` large groups, in at most PIECES more parts.
+    return rows.withColumn("in_part", in_part).join(F.broadcast(places), ["unit", "part"]).select(
+        "key", "size", "text_crc32", "shard", (F.col("before") + F.col("in_part")).alias("slot")
     )
