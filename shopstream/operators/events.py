@@ -68,6 +68,29 @@ def carts_not_bought(events: DataFrame) -> DataFrame:
     return pairs.where(F.col("last_cart_at").isNotNull() & left).drop("last_bought_at")
 
 
+def product_conversion(events: DataFrame) -> DataFrame:
+    """``product_id, viewers, cart_users, buyers, conversion`` of every product that was viewed.
+
+    A cart counts at or after the same user's first view of the product, and a
+    purchase at or after such a cart.  Events without a user, product or time
+    are left out.
+
+    A user's first view and last purchase of a product bound the carts that lead
+    to a sale, so carts are compared with these two and never with each other.
+    """
+    keys = ["user_id", "product_id"]
+    known = filter_event_types(events, ["view", "cart", "purchase"]).dropna(subset=[*keys, "timestamp"])
+    of = lambda kind: F.when(F.col("event_type") == kind, F.col("timestamp"))
+    bounds = known.groupBy(*keys).agg(F.min(of("view")).alias("viewed"), F.max(of("cart")).alias("carted"), F.max(of("purchase")).alias("bought"))
+    bounds = bounds.where(F.col("viewed").isNotNull())
+    carts = filter_event_types(known, ["cart"]).select(*keys, "timestamp").distinct()
+    sales = carts.join(bounds.where("bought >= viewed"), keys).where(F.col("timestamp").between(F.col("viewed"), F.col("bought")))
+    buyers = sales.select(*keys).distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    reached = bounds.groupBy("product_id").agg(F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("carted") >= F.col("viewed")).alias("cart_users"))
+    joined = reached.join(buyers, "product_id", "left").withColumn("buyers", F.coalesce("buyers", F.lit(0).cast("bigint")))
+    return joined.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
 def sliding_window_counts_table(
     df: DataFrame,
     by: str | list[str] = "event_type",

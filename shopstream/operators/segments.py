@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.segments import DEFAULT_RULES, DEFAULT_SEGMENT, segment_of
@@ -35,6 +35,14 @@ def segment_customers(
     return flatten_window(labelled)
 
 
+def _rule_number(type_col: str, rules) -> Column:
+    """The first rule that an event meets, counted from 0; the number of rules if it meets none."""
+    rule = F.lit(len(rules))
+    for number, (event_type, _) in reversed(list(enumerate(rules))):
+        rule = F.when(F.col(type_col) == event_type, F.lit(number)).otherwise(rule)
+    return rule
+
+
 def segment_labels(
     df: DataFrame,
     size: str = "5 minutes",
@@ -49,10 +57,8 @@ def segment_labels(
     The first rule that any event meets decides, so the smallest rule number
     per user and window gives the label and no set needs to be built.
     """
-    rule = F.lit(len(rules))
-    for number, (event_type, _) in reversed(list(enumerate(rules))):
-        rule = F.when(F.col(type_col) == event_type, F.lit(number)).otherwise(rule)
-    first = df.groupBy(event_window(time_col, size).alias("window"), F.col(user_col).alias("user_id")).agg(F.min(rule).alias("rule"))
+    rule = F.min(_rule_number(type_col, rules))
+    first = df.groupBy(event_window(time_col, size).alias("window"), F.col(user_col).alias("user_id")).agg(rule.alias("rule"))
     labels = F.array(*(F.lit(label) for _, label in rules), F.lit(default))
     return flatten_window(first.select("window", "user_id", F.get(labels, F.col("rule")).alias("segment")))
 
@@ -94,3 +100,20 @@ def segment_sessions(
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Users per window and segment, from the output of ``segment_labels`` or ``segment_customers``."""
     return segments.groupBy("window_start", "window_end", "segment").agg(F.count(F.lit(1)).alias("users"))
+
+
+def window_summary(events: DataFrame, size: str = "5 minutes", rules=DEFAULT_RULES, default: str = DEFAULT_SEGMENT) -> DataFrame:
+    """One row per window: ``event_count``, ``revenue`` of its purchases, and the users in each segment.
+
+    The segments' columns are their labels in the plural, such as ``cart_abandoners``.
+    Events are first summed up per window and user, null being one user, so a
+    heavy user costs one row per task and window.
+    """
+    price = F.when(F.col("event_type") == "purchase", F.col("price"))
+    users = events.groupBy(event_window("timestamp", size).alias("window"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(price).alias("spent"), F.min(_rule_number("event_type", rules)).alias("rule")
+    )
+    names = [label.lower().replace(" ", "_") + "s" for _, label in rules] + [default.lower()]
+    in_segment = [F.count_if(F.col("rule") == number).alias(name) for number, name in enumerate(names)]
+    totals = [F.sum("n").alias("event_count"), F.coalesce(F.sum("spent"), F.lit(0.0)).alias("revenue")]
+    return flatten_window(users.groupBy("window").agg(*totals, *in_segment))

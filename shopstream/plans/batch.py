@@ -1,15 +1,21 @@
 """Batch jobs over the feed's tables.
 
-Each returns a lazy DataFrame; nothing is collected to the driver.
+Each returns a lazy DataFrame; nothing is collected to the driver.  Only the
+daily sales report writes a table first, so that events set aside are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from shopstream.operators.events import carts_not_bought, count_by, filter_event_types, sliding_window_counts_table, window_counts, window_revenue
+from shopstream.operators.events import carts_not_bought, count_by, filter_event_types, product_conversion, sliding_window_counts_table, window_counts, window_revenue
 from shopstream.operators.segments import segment_counts, segment_customers, segment_labels, segment_sessions
-from shopstream.sources.tables import shop_events
+from shopstream.operators.sales import daily_sales, first_deliveries, is_countable
+from shopstream.session import new_work_dir
+from shopstream.sinks import write_table
+from shopstream.sources.tables import read_table, shop_events
 
 WINDOW = "5 minutes"
 SLIDE = "1 minute"
@@ -75,24 +81,28 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts_not_bought(shop_events(spark, data_dir))
 
 
-__all__ = [
-    "abandoned_carts",
-    "category_window_counts",
-    "customer_daily_segments",
-    "customer_window_segments",
-    "event_type_counts",
-    "price_window_stats",
-    "purchase_filter",
-    "segment_counts_per_window",
-    "sliding_window_counts",
-    "tumbling_window_counts",
-    "user_event_counts",
-]
-
-
 def customer_session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per customer session, so that a cart and its purchase count together across a window edge.
 
     A session ends when a customer does nothing for more than five minutes.
     """
     return segment_sessions(shop_events(spark, data_dir).select("timestamp", "user_id", "event_type"))
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each viewed product went on to the cart, and on to buying it."""
+    return product_conversion(shop_events(spark, data_dir).select("user_id", "product_id", "event_type", "timestamp"))
+
+
+def daily_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales per UTC day and category, counting each event once however often its file was delivered.
+
+    Events are written once, by their first delivery, to ``deliveries`` in
+    ``out_dir``: those that count under ``countable=true``; those without a time
+    or a known type are set aside, as delivered, under ``countable=false``.
+    """
+    path = (out_dir or new_work_dir(spark, "daily_sales_report")) + "/deliveries"
+    events = first_deliveries(read_table(spark, data_dir, "sequenced_events"))
+    write_table(events.withColumn("countable", is_countable()), path, partition_by=["countable"])
+    written = spark.read.schema(StructType([*events.schema, StructField("countable", BooleanType())])).parquet(path)
+    return daily_sales(written.where(F.col("countable")))

@@ -91,3 +91,29 @@ SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS even
             WHEN bool_or(event_type = 'view') THEN 'Lurker' ELSE 'Unknown' END AS segment
 FROM numbered GROUP BY user_id, session
 """
+
+PRODUCT_FUNNEL_SQL = """
+WITH known AS (SELECT DISTINCT user_id, product_id, event_type, "timestamp" AS t FROM shop_events
+               WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND "timestamp" IS NOT NULL),
+viewed AS (SELECT user_id, product_id, min(t) AS t FROM known WHERE event_type = 'view' GROUP BY ALL),
+carted AS (SELECT user_id, product_id, min(k.t) AS t FROM known k JOIN viewed v USING (user_id, product_id)
+           WHERE event_type = 'cart' AND k.t >= v.t GROUP BY ALL),
+bought AS (SELECT DISTINCT user_id, product_id FROM known k JOIN carted c USING (user_id, product_id)
+           WHERE event_type = 'purchase' AND k.t >= c.t)
+SELECT v.product_id, count(*) AS viewers, count(c.user_id) AS cart_users, count(b.user_id) AS buyers, count(b.user_id) / count(*) AS conversion
+FROM viewed v LEFT JOIN carted c USING (user_id, product_id) LEFT JOIN bought b USING (user_id, product_id) GROUP BY v.product_id
+"""
+
+DAILY_SALES_REPORT_SQL = r"""
+WITH first AS (SELECT DISTINCT ON (event_seq) * FROM sequenced_events ORDER BY event_seq, arrival_ts, file_name),
+bare AS (SELECT *, translate(regexp_replace(event_type, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g'),
+                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS kind,
+                translate(regexp_replace(category, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g'),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS class FROM first)
+SELECT make_timestamp(epoch_us("timestamp"))::DATE AS day,
+       CASE WHEN class IN ('electronics', 'books', 'fashion', 'home', 'sports') THEN class END AS category,
+       count(*) FILTER (WHERE kind = 'view') AS views, count(*) FILTER (WHERE kind = 'cart') AS carts,
+       count(*) FILTER (WHERE kind = 'purchase') AS purchases, count(DISTINCT user_id) FILTER (WHERE kind = 'purchase') AS buyers,
+       coalesce(sum(price) FILTER (WHERE kind = 'purchase'), 0.0) AS revenue
+FROM bare WHERE "timestamp" IS NOT NULL AND kind IN ('view', 'cart', 'purchase') GROUP BY 1, 2
+"""

@@ -61,3 +61,15 @@ SELECT file_name, line_no,
             ELSE []::VARCHAR[] END AS bad_fields
 FROM ({LANDING_LINES_SQL})
 """
+
+LANDING_WINDOW_SUMMARY_SQL = f"""
+WITH timed AS (SELECT *, epoch_us("timestamp") // 300000000 * 300000000 AS start FROM ({LANDING_INGEST_DROP_MALFORMED_SQL}) WHERE "timestamp" IS NOT NULL),
+users AS (SELECT start, user_id, count(*) AS n, sum(price) FILTER (WHERE event_type = 'purchase') AS spent, list(event_type) AS types FROM timed GROUP BY ALL)
+SELECT make_timestamp(start) AS window_start, make_timestamp(start + 300000000) AS window_end,
+       sum(n)::BIGINT AS event_count, coalesce(sum(spent), 0.0) AS revenue,
+       count(*) FILTER (WHERE list_contains(types, 'purchase')) AS buyers,
+       count(*) FILTER (WHERE list_contains(types, 'cart') AND NOT list_contains(types, 'purchase')) AS cart_abandoners,
+       count(*) FILTER (WHERE list_contains(types, 'view') AND NOT list_has_any(types, ['cart', 'purchase'])) AS lurkers,
+       count(*) FILTER (WHERE NOT coalesce(list_has_any(types, ['view', 'cart', 'purchase']), false)) AS unknown
+FROM users GROUP BY start
+"""

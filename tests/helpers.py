@@ -26,7 +26,7 @@ def spark_rows(df, columns=None):
     return collections.Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
 
 
-def duckdb_rows(sql: str, data_dir: str, tables=("shop_events", "raw_lines", "ticks")):
+def duckdb_rows(sql: str, data_dir: str, tables=("shop_events", "raw_lines", "ticks", "sequenced_events")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators.events import product_conversion
 from shopstream.operators.segments import segment_sessions
-from shopstream.plans import batch, batch_sql
+from shopstream.plans import batch, batch_sql, landing, landing_sql
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -20,6 +21,7 @@ CASES = [
     ("customer_daily_segments", batch.customer_daily_segments, batch_sql.CUSTOMER_DAILY_SEGMENTS_SQL),
     ("segment_counts_per_window", batch.segment_counts_per_window, batch_sql.SEGMENT_COUNTS_PER_WINDOW_SQL),
     ("abandoned_carts", batch.abandoned_carts, batch_sql.ABANDONED_CARTS_SQL),
+    ("product_funnel", batch.product_funnel, batch_sql.PRODUCT_FUNNEL_SQL),
     ("customer_session_segments", batch.customer_session_segments, batch_sql.CUSTOMER_SESSION_SEGMENTS_SQL),
 ]
 
@@ -34,13 +36,55 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
+# Sums of doubles depend on their order in the last digits.
+REVENUE_CASES = [
+    ("price_window_stats", batch.price_window_stats, batch_sql.PRICE_WINDOW_STATS_SQL),
+    ("daily_sales_report", batch.daily_sales_report, batch_sql.DAILY_SALES_REPORT_SQL),
+    ("landing_window_summary", landing.landing_window_summary, landing_sql.LANDING_WINDOW_SUMMARY_SQL),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_revenue_matches_sql_to_the_cent(spark, request, folder):
+@pytest.mark.parametrize("name,job,sql", REVENUE_CASES, ids=[c[0] for c in REVENUE_CASES])
+def test_revenue_matches_sql_to_the_cent(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
-    stats = batch.price_window_stats(spark, data_dir)  # sums of doubles depend on their order in the last digits
-    cents = stats.withColumn("revenue", F.round(F.col("revenue") * 100).cast("long"))
-    sql = f"SELECT * REPLACE (round(revenue * 100)::BIGINT AS revenue) FROM ({batch_sql.PRICE_WINDOW_STATS_SQL})"
-    assert_same_rows(cents, sql, data_dir)
+    cents = job(spark, data_dir).withColumn("revenue", F.round(F.col("revenue") * 100).cast("long"))
+    assert_same_rows(cents, f"SELECT * REPLACE (round(revenue * 100)::BIGINT AS revenue) FROM ({sql})", data_dir)
+
+
+def test_funnel_keeps_the_order_of_steps(spark):
+    """A cart before the first view or after the last purchase leads to no sale; equal times count as after."""
+    steps = {"in order": "vcp", "at once": "v=c=p", "cart first": "cvp", "bought first": "vpc", "second cart": "cvpcp", "two carts around": "cvpc", "no view": "cp"}
+    rows = []
+    for user, way in steps.items():
+        time = 0
+        for before, step in zip(" " + way, way):
+            time += before != "="
+            if step != "=":
+                rows.append((user, "p1", {"v": "view", "c": "cart", "p": "purchase"}[step], 0 if "=" in way else time))
+    events = spark.createDataFrame(rows, "user_id string, product_id string, event_type string, at long").withColumn("timestamp", F.timestamp_seconds("at"))
+    (found,) = product_conversion(events.union(events)).collect()
+    assert (found.viewers, found.cart_users, found.buyers, found.conversion) == (6, 5, 3, 0.5)
+
+
+def test_daily_sales_set_events_aside_as_delivered(spark, tmp_path):
+    """Made-up events: one delivered twice, one spelt oddly, and two that do not count."""
+    rows = [
+        (1, "u1", " PURCHASE\u00a0", "2024-01-01 23:59:59", "p1", "Books", 2.5, "b", "2024-01-02 00:00:00"),
+        (1, "u1", "view", "2024-01-01 23:59:59", "p1", "Books", 2.5, "a", "2024-01-03 00:00:00"),
+        (2, None, "purchase", "2024-01-01 00:00:00", "p1", "boo\u212as", None, "a", "2024-01-02 00:00:00"),
+        (3, "u1", " refund", "2024-01-01 00:00:00", "p1", "books", 1.0, "a", "2024-01-02 00:00:00"),
+        (4, "u1", "view", None, "p1", "books", 1.0, "a", "2024-01-02 00:00:00"),
+    ]
+    names = "event_seq long, user_id string, event_type string, timestamp string, product_id string, category string, price double, file_name string, arrival_ts string"
+    events = spark.createDataFrame(rows, names).withColumns({c: F.col(c).cast("timestamp") for c in ("timestamp", "arrival_ts")})
+    events.write.parquet(f"{tmp_path}/sequenced_events.parquet")
+    report = batch.daily_sales_report(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {(str(r.day), r.category, r.views, r.carts, r.purchases, r.buyers, r.revenue) for r in report.collect()} == {
+        ("2024-01-01", "books", 0, 0, 1, 1, 2.5), ("2024-01-01", None, 0, 0, 1, 0, 0.0),
+    }
+    aside = spark.read.parquet(f"{tmp_path}/out/deliveries").where("not countable")
+    assert {(r.event_seq, r.event_type) for r in aside.collect()} == {(3, " refund"), (4, "view")}
 
 
 def test_count_totals(spark, sf_mid):
