@@ -92,6 +92,21 @@ def customer_segments(
     return _final(spark, run, mode, SEGMENT_KEYS)
 
 
+def category_segments(
+    events: DataFrame, work_dir: str, mode: str = "update", size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Segment per product category and window, by what all customers did in it.
+
+    There are few categories and each holds many events; every task first
+    gathers the event types it saw, so a heavy category costs one row per task.
+    """
+    labelled = segment_customers(events.select("timestamp", "category", "event_type"), size, user_col="category", watermark=delay)
+    result = labelled.withColumnRenamed("user_id", "category")
+    checkpoint, out_dir = _paths(work_dir, "category_segments")
+    run = runner.run_to_folders(result, out_dir, checkpoint, mode, trigger, "category_segments", state_partitions)
+    return _final(events.sparkSession, run, mode, ["window_start", "category"])
+
+
 def segment_revisions(
     events: DataFrame, work_dir: str, size: str = WINDOW, delay: str = DELAY, trigger: dict | None = None, state_partitions: int | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.plans import streams as S
 from shopstream.schema import SHOP_EVENT_SCHEMA
@@ -122,6 +123,19 @@ def test_segments_revised_upward(spark, work):
     ]
 
 
+def test_category_segments_gather_all_customers(spark, work):
+    """Users stand in for categories; a null one is a category of its own."""
+    category = F.when(F.col("user_id").isin("u1", "u2"), "books").when(F.col("user_id") != "u4", "home")
+    out = S.category_segments(_landing(spark, SEGMENT_BATCHES, work).withColumn("category", category), work)
+    got = {(r.window_start.strftime("%H:%M"), r.category, tuple(r.event_types), r.segment) for r in out.collect()}
+    assert got == {
+        ("10:00", "books", ("cart", "purchase", "view"), "Buyer"),
+        ("10:00", "home", ("purchase", "signup", "view"), "Buyer"),
+        ("10:00", None, (), "Unknown"),
+        ("10:05", "books", ("purchase",), "Buyer"),
+    }
+
+
 def test_revision_history_has_every_touched_key(spark, work):
     out = S.segment_revisions(_landing(spark, SEGMENT_BATCHES, work), work)
     got = sorted((r.batch_id, r.user_id, r.segment) for r in out.collect())
