@@ -267,6 +267,30 @@ def test_replay_splits_large_arrivals_and_keeps_batches(spark, sf_small, work):
     assert rows.select("batch_id").distinct().count() == replay.batches
 
 
+def test_replay_gives_large_arrivals_as_many_files_as_they_need(spark, work, monkeypatch):
+    """Made-up arrivals of 7, 1 and 3 rows, mixed up in the table: every batch is one arrival, and several tasks can read it."""
+    from pyspark.sql import functions as F
+
+    from shopstream.streaming import replay, runner
+
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 2)
+    arrival = F.expr("CASE WHEN id < 14 AND id % 2 = 0 THEN 1 WHEN id = 1 THEN 2 ELSE 3 END")
+    fields = ("user_id", "event_type", "product_id", "category", "file_name")
+    rows = spark.range(0, 14, 1, 2).where("id % 2 = 0 OR id IN (1, 3, 5, 7)").select(
+        *[F.col("id").cast("string").alias(name) for name in fields],
+        F.timestamp_seconds("id").alias("timestamp"),
+        F.col("id").cast("double").alias("price"),
+        F.timestamp_seconds(arrival * 600).alias("arrival_ts"),
+    )
+    staged = stage_by_arrival(rows, f"{work}/landing", files_per_arrival=None)
+    assert staged.batches == 3 and 4 <= staged.files_per_batch <= 5
+    stream = typed_event_stream(spark, staged.path, staged.files_per_batch)
+    run = runner.run_to_folders(stream, f"{work}/out", f"{work}/ck", "append")
+    got = runner.read_batches(spark, f"{work}/out", run.schema).select("batch_id", F.unix_seconds("arrival_ts"), "user_id").collect()
+    expected = [(0, 600, str(i)) for i in range(0, 14, 2)] + [(1, 1200, "1")] + [(2, 1800, i) for i in "357"]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
 def test_rocksdb_state_gives_same_result(spark, work):
     from shopstream.session import ROCKSDB_STATE_CONF
 
