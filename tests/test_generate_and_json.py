@@ -8,6 +8,9 @@ import glob
 import hashlib
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from shopstream.operators.synth import rate_events, shop_events_from_ticks
 from shopstream.plans import generate as G
 from shopstream.plans import landing
@@ -80,3 +83,20 @@ def test_json_keeps_odd_values(spark, tmp_path):
     folder = str(tmp_path / "odd")
     write_json_lines(df, folder)
     assert collections.Counter(map(tuple, read_json_lines(spark, folder).collect())) == collections.Counter(map(tuple, df.collect()))
+
+
+def test_small_files_appear_complete_and_once(spark, tmp_path):
+    """Files of few lines are written without a process or checksum file for each, and lost attempts leave nothing."""
+    folder = tmp_path / "files"
+    write_json_lines(spark.range(1000), str(folder), max_records_per_file=7, partitions=3)
+    lines = [f.read_bytes().splitlines() for f in folder.glob("*.json")]
+    assert max(map(len, lines)) == 7 and sorted(int(line[6:-1]) for file in lines for line in file) == list(range(1000))
+    assert [p.name for p in folder.iterdir() if p.suffix != ".json"] == ["_SUCCESS"]
+    with pytest.raises(AnalysisException):
+        write_json_lines(spark.range(3), str(folder))
+    write_json_lines(spark.range(3), str(folder), mode="ignore")
+    assert spark.read.json(str(folder)).count() == 1000
+    write_json_lines(spark.range(3), str(folder), mode="append")
+    assert spark.read.json(str(folder)).count() == 1003
+    write_json_lines(spark.range(3), str(folder), mode="overwrite")
+    assert spark.read.json(str(folder)).count() == 3
