@@ -16,6 +16,7 @@ from shopstream.operators.events import count_by, filter_event_types, window_cou
 from shopstream.operators.landing import parse_landing_lines
 from shopstream.operators.segments import segment_customers
 from shopstream.schema import EVENT_FIELDS, EVENT_SCHEMA
+from shopstream.session import ROCKSDB_STATE_CONF
 from shopstream.sinks import json_options
 from shopstream.streaming import runner
 from shopstream.streaming.first_rows import FirstRows, new_keys_beside_rows
@@ -249,11 +250,13 @@ def first_deliveries(
     """Append events to a table that holds each ``key`` once, by the row first in ``order``; copies are dropped however late they come.
 
     Rows without an event time are events like any other.  A null key is one key.
+    The keys seen are kept in RocksDB, on disk, as their number has no limit.
     """
     spark = events.sparkSession
     checkpoint, out = _paths(work_dir, name)
     result = new_keys_beside_rows(events, key)
-    runner.drain(runner.start_stream(result, FirstRows(out, key, list(order)), checkpoint, "append", trigger, name, state_partitions))
+    sink = FirstRows(out, key, list(order))
+    runner.drain(runner.start_stream(result, sink, checkpoint, "append", trigger, name, state_partitions, ROCKSDB_STATE_CONF))
     return runner.read_batches(spark, out, events.schema).drop(runner.BATCH_ID)
 
 

@@ -5,9 +5,6 @@ copy is dropped however late it comes.  Only keys are state; the rows themselves
 go to the table.  One query has two branches over the same micro-batches: the
 keys that are new, and all rows.  Among a batch's rows with a new key the first
 in a given order is the one to keep.
-
-For more keys than fit in memory, keep the state in RocksDB
-(``build_session(rocksdb_state=True)``).
 """
 
 from __future__ import annotations

@@ -72,26 +72,32 @@ def start_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    conf: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``result`` with a per-batch callback; ``trigger`` defaults to processing what is there now.
 
     ``state_partitions`` sets how many partitions the query's state (and its
     shuffle) is split into.  Spark records it in the checkpoint at the first
     start and keeps it on every restart; by default the session's
-    ``spark.sql.shuffle.partitions`` is used.
+    ``spark.sql.shuffle.partitions`` is used.  ``conf`` holds other settings for
+    this query alone.
     """
     writer = result.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if query_name:
         writer = writer.queryName(query_name)
     spark = result.sparkSession
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    settings = dict(conf or {})
     if state_partitions:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+        settings[SHUFFLE_PARTITIONS] = str(int(state_partitions))
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery) -> list:

@@ -305,6 +305,16 @@ def test_rocksdb_state_gives_same_result(spark, work):
     assert _counts(out) == [("10:00", "a", 3), ("10:05", "a", 1), ("10:05", "b", 2)]
 
 
+def test_keys_of_first_deliveries_are_kept_on_disk(spark, work):
+    batches = [[("u1", "a", t(10, 0)), (None, "b", None)], [("u1", "c", t(10, 1)), ("u2", "d", t(9, 0))], [(None, "e", t(11, 0)), ("u2", "f", t(11, 0))]]
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    first = S.first_deliveries(_landing(spark, batches, work), work, key="user_id")
+    assert sorted((r.event_type, r.user_id) for r in first.collect()) == [("a", "u1"), ("b", None), ("d", "u2")]
+    record = spark.read.text(f"{work}/first_deliveries/checkpoint/offsets/0").where(F.col("value").contains("RocksDBStateStoreProvider"))
+    assert record.count() == 1 and spark.conf.get(provider) == before
+
+
 def test_side_tables_have_declared_types(spark, work):
     events = _landing(spark, EDGE_BATCHES, work)
     late = S.late_event_quarantine(events, work)
