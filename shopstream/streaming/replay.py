@@ -14,6 +14,7 @@ on any file system that keeps modification times (local, HDFS).
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,13 @@ DATA_SUFFIXES = (".parquet",)
 ROWS_PER_FILE = 50_000
 #: Staging writes with at most so many tasks per core, as each may add a file to every arrival.
 TASKS_PER_CORE = 4
-#: Arrivals that a staging task writes side by side; beyond them it sorts its rows.
-OPEN_ARRIVALS = 100
+#: Arrivals that a staging task writes side by side (two days of ten-minute arrivals); beyond them it sorts its rows.
+OPEN_ARRIVALS = 300
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+#: Staged files are read a few times at most: dictionaries would cost more time, and memory in every open file, than they save.
+STAGED_FORMAT = {"parquet.enable.dictionary": "false"}
+#: Padding files written at a time.
+COPIES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -100,14 +105,19 @@ def stage_by_arrival(
     arrivals.sort(key=lambda arrival: arrival[0])
     k = files_per_arrival or max((len(files) for _, _, files in arrivals), default=1)
     start = first_mtime_ms if first_mtime_ms is not None else int(time.time() * 1000) - 1000 * (len(arrivals) + 10)
-    empty = None
-    for rank, (_, folder, files) in enumerate(arrivals):
+    empty, pads = None, []
+    for _, folder, files in arrivals:
         for i in range(k - len(files)):
             if empty is None:
                 empty = _empty_file(df, f"{folder.toString()}/{FILE_PART}=pad")
                 files.append(empty)
             else:
-                files.append(_copy(spark, fs, empty, f"{folder.toString()}/pad-{i}.parquet"))
+                pads.append((files, f"{folder.toString()}/pad-{i}.parquet"))
+    with ThreadPoolExecutor(COPIES_AT_ONCE) as pool:
+        copies = pool.map(lambda pad: _copy(spark, fs, empty, pad[1]), pads)
+        for (files, _), path in zip(pads, copies):
+            files.append(path)
+    for rank, (_, _, files) in enumerate(arrivals):
         for path in files:
             fs.setTimes(path, start + 1000 * rank, -1)
     if closing_file:
@@ -122,7 +132,7 @@ def _write_in_place(staged: DataFrame, dest: str) -> None:
     spark.conf.set(OPEN_WRITERS, str(OPEN_ARRIVALS))
     try:
         few = staged.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        few.write.partitionBy(ARRIVAL_PART).option("maxRecordsPerFile", str(ROWS_PER_FILE)).parquet(dest)
+        few.write.partitionBy(ARRIVAL_PART).options(maxRecordsPerFile=str(ROWS_PER_FILE), **STAGED_FORMAT).parquet(dest)
     finally:
         spark.conf.set(OPEN_WRITERS, before)
 

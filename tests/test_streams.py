@@ -291,6 +291,21 @@ def test_replay_gives_large_arrivals_as_many_files_as_they_need(spark, work, mon
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_replay_keeps_two_days_of_arrivals_open_and_builds_no_dictionaries(spark, work):
+    """Sorting a large table, or a dictionary for each open file, takes memory that grows with the table."""
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from shopstream.streaming import replay
+
+    assert replay.OPEN_ARRIVALS >= 2 * 24 * 6
+    staged = stage_by_arrival(_frame(spark, EDGE_BATCHES), f"{work}/landing", files_per_arrival=None)
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in glob.glob(f"{staged.path}/_arrival_us=*/part-*.parquet")]
+    assert len(groups) == len(EDGE_BATCHES)
+    assert not any(group.column(i).has_dictionary_page for group in groups for i in range(group.num_columns))
+
+
 def test_rocksdb_state_gives_same_result(spark, work):
     from shopstream.session import ROCKSDB_STATE_CONF
 
