@@ -32,6 +32,10 @@ DELAY = "1 minute"
 #: Batches merged into a keyed table between compactions.
 COMPACT_EVERY = 100
 
+#: A batch holds far more users than the 128 after which Spark turns to sorting every row to build their sets of event types.
+#: Up to so many keys a task, some tens of MB, the sets are built in memory.
+SEGMENT_CONF = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+
 WINDOW_KEYS = ["window_start", "event_type"]
 SEGMENT_KEYS = ["window_start", "user_id"]
 
@@ -89,7 +93,7 @@ def customer_segments(
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
     default_ck, default_out = _paths(work_dir, name)
-    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, mode, trigger, name, state_partitions)
+    run = runner.run_to_folders(result, out_dir or default_out, checkpoint or default_ck, mode, trigger, name, state_partitions, SEGMENT_CONF)
     return _final(spark, run, mode, SEGMENT_KEYS)
 
 
@@ -115,7 +119,7 @@ def segment_revisions(
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
     checkpoint, out = _paths(work_dir, "segment_revisions")
-    run = runner.run_to_folders(result, out, checkpoint, "update", trigger, "segment_revisions", state_partitions)
+    run = runner.run_to_folders(result, out, checkpoint, "update", trigger, "segment_revisions", state_partitions, SEGMENT_CONF)
     rows = runner.read_batches(spark, run.out_dir, run.schema)
     return rows.select(runner.BATCH_ID, *run.schema.fieldNames())
 
@@ -290,7 +294,7 @@ def upsert_segments(
     """Merge each batch's revised labels into a table keyed by (window_start, user_id)."""
     spark = events.sparkSession
     result = segment_customers(events.select("timestamp", "user_id", "event_type"), size, watermark=delay)
-    return _upsert(spark, result, work_dir, "segments_upsert", SEGMENT_KEYS, trigger, state_partitions)
+    return _upsert(spark, result, work_dir, "segments_upsert", SEGMENT_KEYS, trigger, state_partitions, SEGMENT_CONF)
 
 
 def upsert_sliding_counts(events: DataFrame, work_dir: str, trigger: dict | None = None, state_partitions: int | None = None) -> DataFrame:
@@ -300,9 +304,9 @@ def upsert_sliding_counts(events: DataFrame, work_dir: str, trigger: dict | None
     return _upsert(spark, result, work_dir, "sliding_upsert", WINDOW_KEYS, trigger, state_partitions)
 
 
-def _upsert(spark: SparkSession, result: DataFrame, work_dir: str, name: str, keys: list[str], trigger, state_partitions=None):
+def _upsert(spark: SparkSession, result: DataFrame, work_dir: str, name: str, keys: list[str], trigger, state_partitions=None, conf=None):
     checkpoint, out = _paths(work_dir, name)
     table = KeyedTable(out, keys, COMPACT_EVERY)
-    query = runner.start_stream(result, table.merge_batch, checkpoint, "update", trigger, name, state_partitions)
+    query = runner.start_stream(result, table.merge_batch, checkpoint, "update", trigger, name, state_partitions, conf)
     runner.drain(query)
     return table.read(spark, result.schema)

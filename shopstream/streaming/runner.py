@@ -129,13 +129,14 @@ def run_to_folders(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    conf: dict[str, str] | None = None,
 ) -> StreamRun:
     """Run ``result`` until the available input is processed, one folder per batch under ``out_dir``.
 
     In complete mode every batch supersedes the ones before, and old ones are removed.
     """
     sink = BatchFolders(out_dir, KEPT_RESULTS if output_mode == "complete" else None)
-    query = start_stream(result, sink, checkpoint, output_mode, trigger, query_name, state_partitions)
+    query = start_stream(result, sink, checkpoint, output_mode, trigger, query_name, state_partitions, conf)
     drain(query)
     return StreamRun(query, out_dir, result.schema)
 

@@ -306,6 +306,24 @@ def test_replay_keeps_two_days_of_arrivals_open_and_builds_no_dictionaries(spark
     assert not any(group.column(i).has_dictionary_page for group in groups for i in range(group.num_columns))
 
 
+def test_segment_streams_build_sets_of_many_users_without_sorting(spark, work, monkeypatch):
+    from shopstream.streaming import keyed_table, runner
+
+    key, seen = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", []
+    before = spark.conf.get(key)
+    for sink, method in ((runner.BatchFolders, "__call__"), (keyed_table.KeyedTable, "merge_batch")):
+        def note(self, batch, batch_id, write=getattr(sink, method)):
+            seen.append(int(batch.sparkSession.conf.get(key)))
+            write(self, batch, batch_id)
+
+        monkeypatch.setattr(sink, method, note)
+    events = _landing(spark, SEGMENT_BATCHES[:1], work)
+    for number, job in enumerate((S.customer_segments, S.segment_revisions, S.upsert_segments)):
+        assert job(events, f"{work}/{number}").count() == 5
+    assert len(seen) >= 3 and min(seen) >= 100_000
+    assert spark.conf.get(key) == before
+
+
 def test_rocksdb_state_gives_same_result(spark, work):
     from shopstream.session import ROCKSDB_STATE_CONF
 
