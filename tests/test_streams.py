@@ -300,7 +300,7 @@ def test_replay_keeps_two_days_of_arrivals_open_and_builds_no_dictionaries(spark
     from shopstream.streaming import replay
 
     assert replay.OPEN_ARRIVALS >= 2 * 24 * 6
-    staged = stage_by_arrival(_frame(spark, EDGE_BATCHES), f"{work}/landing", files_per_arrival=None)
+    staged = stage_by_arrival(_frame(spark, EDGE_BATCHES).coalesce(1), f"{work}/landing", files_per_arrival=None)
     groups = [pq.ParquetFile(f).metadata.row_group(0) for f in glob.glob(f"{staged.path}/_arrival_us=*/part-*.parquet")]
     assert len(groups) == len(EDGE_BATCHES)
     assert not any(group.column(i).has_dictionary_page for group in groups for i in range(group.num_columns))
